@@ -98,18 +98,22 @@ def stale_symbols(clean: DataFrame, instruments: DataFrame, as_of: str, limit_da
     )
 
 
-def bars_upsert(clean: DataFrame, live: DataFrame) -> DataFrame:
-    """Clean history with accepted live bars replacing it on the same (symbol, bar_date).
-
-    A live bar wins even when its close is NULL. ``source`` says where each
-    row came from. The merge is a full outer join on the key, so running it
-    again on its own output with the same live bars changes nothing.
+def bars_upsert(stored: DataFrame, live: DataFrame) -> DataFrame:
+    """The stored bars with accepted live bars replacing them on the same (symbol, bar_date).
+
+    A live bar wins even when its close is NULL and is marked ``source =
+    'live'``; other stored rows keep their source (``history`` if the stored
+    table has none). Merging the output again with the same live bars gives
+    the same table, so a rerun is harmless. The merge is a full outer join on
+    the key.
     """
-    h = clean.select("symbol", "bar_date", F.col("close").alias("_hc"), F.lit(True).alias("_h"))
+    origin = F.col("source") if "source" in stored.columns else F.lit("history")
+    h = stored.select("symbol", "bar_date", F.col("close").alias("_hc"), origin.alias("_hs"))
     lv = live.select("symbol", "bar_date", F.col("close").alias("_lc"), F.lit(True).alias("_l"))
+    is_live = F.coalesce(F.col("_l"), F.lit(False))
     return h.join(lv, ["symbol", "bar_date"], "full").select(
         "symbol",
         "bar_date",
-        F.when(F.col("_l"), F.col("_lc")).otherwise(F.col("_hc")).alias("close"),
-        F.when(F.col("_l"), F.lit("live")).otherwise(F.lit("history")).alias("source"),
+        F.when(is_live, F.col("_lc")).otherwise(F.col("_hc")).alias("close"),
+        F.when(is_live, F.lit("live")).otherwise(F.col("_hs")).alias("source"),
     )

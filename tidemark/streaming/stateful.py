@@ -1,0 +1,190 @@
+"""The keyed state machine behind every streaming crossover.
+
+Per symbol the state holds the last taken order key, the last ``slow_rows - 1``
+prices (as exact integer units, NULLs kept), the regime and whether the
+series has been seeded. Each arriving row, in arrival order, is either
+
+* **late**: its order key is not after the last taken key, so it is dropped
+  and reported with that key; emitted decisions are never revised; or
+* **taken**: it joins the price window, and the averages, the exact ``cmp``,
+  the regime after it and its action are emitted.
+
+When ``seed_first`` is set the first taken row of a symbol only seeds the
+regime (higher for cmp 1, lower otherwise) and is not emitted. A symbol may
+instead start from history: the stream is left-joined to a small static table
+of each symbol's last history key, last prices and seed regime, read only
+when the symbol has no state yet. State is bounded by the frame length per
+symbol, so no watermark is needed.
+
+The operator runs as ``groupBy("symbol").applyInPandasWithState``; one
+micro-batch of one symbol is sorted by its arrival order before it is
+folded into the state, so the result does not depend on batch boundaries.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from tidemark.functions.columns import PRICE_SCALE
+
+FAST_ROWS = 11
+SLOW_ROWS = 41
+
+STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("last_k1", T.LongType()),
+        T.StructField("last_k2", T.LongType()),
+        T.StructField("units", T.ArrayType(T.LongType(), containsNull=True)),
+        T.StructField("regime", T.IntegerType()),
+        T.StructField("seeded", T.BooleanType()),
+    ]
+)
+
+EVENT_SCHEMA = T.StructType(
+    [
+        T.StructField("symbol", T.StringType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("k1", T.LongType()),
+        T.StructField("k2", T.LongType()),
+        T.StructField("price", T.DoubleType()),
+        T.StructField("sma_fast", T.DoubleType()),
+        T.StructField("sma_slow", T.DoubleType()),
+        T.StructField("cmp", T.IntegerType()),
+        T.StructField("regime", T.StringType()),
+        T.StructField("action", T.StringType()),
+        T.StructField("last_k1", T.LongType()),
+        T.StructField("last_k2", T.LongType()),
+        T.StructField("row_id", T.LongType()),
+        T.StructField("arrived_us", T.LongType()),
+    ]
+)
+
+HISTORY_COLUMNS = ("hist_k1", "hist_k2", "hist_units", "hist_regime")
+
+_REGIME_NAMES = {1: "higher", -1: "lower"}
+
+
+def _window(units: list, rows: int) -> tuple[int, int]:
+    frame = [u for u in units[-rows:] if u is not None]
+    return sum(frame), len(frame)
+
+
+def _mean(total: int, n: int, scale: int) -> float | None:
+    return float(total) / float(n * 10**scale) if n else None
+
+
+def _sign(x: int) -> int:
+    return (x > 0) - (x < 0)
+
+
+def make_state_function(
+    fast_rows: int = FAST_ROWS,
+    slow_rows: int = SLOW_ROWS,
+    seed_first: bool = False,
+    scale: int = PRICE_SCALE,
+):
+    """Build the ``applyInPandasWithState`` function for the given frames and seeding."""
+    keep = max(fast_rows, slow_rows) - 1
+
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(batches), ignore_index=True)
+        rows = rows.sort_values(["arrive_a", "arrive_b", "arrive_c"], kind="mergesort")
+        if state.exists:
+            last_k1, last_k2, units, regime, seeded = state.get
+            units = list(units)
+        else:
+            first = rows.iloc[0]
+            if "hist_k1" in rows.columns and not pd.isna(first["hist_k1"]):
+                last_k1 = int(first["hist_k1"])
+                last_k2 = None if pd.isna(first["hist_k2"]) else int(first["hist_k2"])
+                units = [None if pd.isna(u) else int(u) for u in first["hist_units"]]
+                regime = None if pd.isna(first["hist_regime"]) else int(first["hist_regime"])
+                seeded = True
+            else:
+                last_k1, last_k2, units, regime, seeded = None, None, [], None, not seed_first
+        out = []
+        symbol = key[0]
+        for r in rows.itertuples(index=False):
+            k1 = int(r.k1)
+            k2 = None if pd.isna(r.k2) else int(r.k2)
+            mine = (k1, -1 if k2 is None else k2)
+            last = None if last_k1 is None else (last_k1, -1 if last_k2 is None else last_k2)
+            row_id = None if pd.isna(r.row_id) else int(r.row_id)
+            if last is not None and mine <= last:
+                late_price = None if pd.isna(r.price) else float(r.price)
+                out.append((symbol, "late", k1, k2, late_price, None, None, None, None, None,
+                            last_k1, last_k2, row_id, int(r.arrive_a)))
+                continue
+            price = None if pd.isna(r.price) else float(r.price)
+            units.append(None if price is None else int(round(price * 10**scale)))
+            sf, nf = _window(units, fast_rows)
+            ss, ns = _window(units, slow_rows)
+            units = units[-keep:] if keep else []
+            cmp = None if nf == 0 or ns == 0 else _sign(sf * ns - ss * nf)
+            last_k1, last_k2 = k1, k2
+            if not seeded:
+                regime = None if cmp is None else (1 if cmp == 1 else -1)
+                seeded = True
+                continue
+            before = regime
+            if cmp is not None and cmp != 0:
+                regime = cmp
+            if before is None:
+                action = "hold"
+            elif before == -1 and regime == 1:
+                action = "buy"
+            elif before == 1 and regime == -1:
+                action = "sell"
+            else:
+                action = "hold"
+            out.append((symbol, "taken", k1, k2, price, _mean(sf, nf, scale), _mean(ss, ns, scale), cmp,
+                        _REGIME_NAMES.get(regime), action, None, None, row_id, int(r.arrive_a)))
+        state.update((last_k1, last_k2, units, regime, seeded))
+        if out:
+            yield pd.DataFrame(out, columns=[f.name for f in EVENT_SCHEMA.fields])
+
+    return step
+
+
+def keyed_events(
+    rows: DataFrame,
+    k1: Column,
+    k2: Column,
+    price: Column,
+    arrival: Sequence[Column],
+    row_id: Column,
+    history: DataFrame | None = None,
+    fast_rows: int = FAST_ROWS,
+    slow_rows: int = SLOW_ROWS,
+    seed_first: bool = False,
+) -> DataFrame:
+    """Run the state machine over a (streaming) DataFrame of rows keyed by ``symbol``.
+
+    ``k1``/``k2`` form the order key compared against the last taken key
+    (``k2`` may be NULL); ``arrival`` gives up to three columns of arrival
+    order within a micro-batch, the first in microseconds. ``history`` has
+    ``symbol`` plus ``hist_k1, hist_k2, hist_units, hist_regime``.
+    """
+    arrival = list(arrival) + [F.lit(0).cast("long")] * (3 - len(arrival))
+    prepared = rows.select(
+        "symbol",
+        k1.cast("long").alias("k1"),
+        k2.cast("long").alias("k2"),
+        price.cast("double").alias("price"),
+        arrival[0].cast("long").alias("arrive_a"),
+        arrival[1].cast("long").alias("arrive_b"),
+        arrival[2].cast("long").alias("arrive_c"),
+        row_id.cast("long").alias("row_id"),
+    )
+    if history is not None:
+        prepared = prepared.join(history.select("symbol", *HISTORY_COLUMNS), "symbol", "left")
+    step = make_state_function(fast_rows, slow_rows, seed_first)
+    return prepared.groupBy("symbol").applyInPandasWithState(
+        step, EVENT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )

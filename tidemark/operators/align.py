@@ -127,8 +127,8 @@ def complete_basket_days(live: DataFrame, members: DataFrame) -> DataFrame:
 
     ``live`` holds one bar per (symbol, bar_date); ``members`` comes from
     :func:`basket_members`. A symbol missing from it is a basket of one. The
-    per-day complete count is a grouped aggregate over (basket, day), joined
-    back on the same keys.
+    count of closes is a window over (basket, day), whose partitions hold at
+    most one row per basket member, so no join back is needed.
     """
     m = members.select("symbol", F.col("basket").alias("_b"), F.col("members").alias("_m"))
     tagged = live.join(m, "symbol", "left").select(
@@ -138,14 +138,11 @@ def complete_basket_days(live: DataFrame, members: DataFrame) -> DataFrame:
         "bar_date",
         "close",
     )
-    complete = (
-        tagged.groupBy("basket", "bar_date")
-        .agg(F.count("close").alias("_have"), F.max("_members").alias("_need"))
-        .where(F.col("_have") >= F.col("_need"))
-        .select("basket", "bar_date")
-    )
-    return tagged.join(complete, ["basket", "bar_date"], "left_semi").select(
-        "symbol", "basket", "bar_date", "close"
+    day = Window.partitionBy("basket", "bar_date")
+    return (
+        tagged.withColumn("_have", F.count("close").over(day))
+        .where(F.col("_have") >= F.col("_members"))
+        .select("symbol", "basket", "bar_date", "close")
     )
 
 

@@ -8,7 +8,7 @@ a boolean are told apart without a Python UDF.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import nan_to_null, utc_date
@@ -21,52 +21,50 @@ _ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _EDGE_SPACE = r"^\s+|\s+$"
 
 
-def _field_type(v: Column, name: str) -> Column:
-    """Variant type name of a top-level field: STRING, BIGINT, DECIMAL(p,s), VOID ...; NULL if absent."""
-    return F.schema_of_variant(F.try_variant_get(v, f"$.{name}", "variant"))
+def _with_fields(payloads: DataFrame) -> DataFrame:
+    """Add typed candidate values and validity flags of the ``payload`` column.
 
-
-def _decoded_fields(payload: Column) -> dict[str, Column]:
-    """Typed candidate values and validity flags of one payload column."""
-    text = payload
-    v = F.try_parse_json(text)
-    is_object = (
-        v.isNotNull()
-        & F.schema_of_variant(v).startswith("OBJECT")
-        & F.rtrim(text).endswith("}")
-    )
-
-    sym_type = _field_type(v, "symbol")
-    raw_symbol = F.try_variant_get(v, "$.symbol", "string")
-    symbol_is_string = sym_type == "STRING"
-    trimmed = F.regexp_replace(raw_symbol, _EDGE_SPACE, "")
-
-    date_type = _field_type(v, "date")
-    date_text = F.try_variant_get(v, "$.date", "string")
-    parsed_date = F.when(
-        (date_type == "STRING") & date_text.rlike(_ISO_DATE_TEXT),
-        F.try_to_date(date_text, "yyyy-MM-dd"),
-    )
-
-    close_type = _field_type(v, "close")
-    close_text = F.try_variant_get(v, "$.close", "string")
-    is_number = close_type.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | close_type.startswith(
-        "DECIMAL"
-    )
-    is_numeric_text = (close_type == "STRING") & (close_text.rlike(_DECIMAL_TEXT) | (close_text == "NaN"))
-    close_ok = close_type.isNull() | (close_type == "VOID") | is_number | is_numeric_text
-    close_value = F.when(
-        is_number | is_numeric_text, nan_to_null(F.try_variant_get(v, "$.close", "double"))
+    The JSON is parsed once into a VARIANT column and each field extracted
+    once in its own projection; the optimizer does not inline an expensive
+    expression that later steps reference several times, so every payload is
+    parsed a single time.
+    """
+    parsed = payloads.withColumn("_v", F.try_parse_json("payload"))
+    fields = parsed.select(
+        "*",
+        F.schema_of_variant("_v").alias("_vt"),
+        F.try_variant_get("_v", "$.symbol", "variant").alias("_sv"),
+        F.try_variant_get("_v", "$.date", "variant").alias("_dv"),
+        F.try_variant_get("_v", "$.close", "variant").alias("_cv"),
+    ).drop("_v")
+    typed = fields.select(
+        "*",
+        F.schema_of_variant("_sv").alias("_st"),
+        F.try_variant_get("_sv", "$", "string").alias("_s"),
+        F.schema_of_variant("_dv").alias("_dt"),
+        F.try_variant_get("_dv", "$", "string").alias("_d"),
+        F.schema_of_variant("_cv").alias("_ct"),
+        F.try_variant_get("_cv", "$", "string").alias("_c"),
+        F.try_variant_get("_cv", "$", "double").alias("_cd"),
+    ).drop("_sv", "_dv", "_cv")
+    ct = F.col("_ct")
+    is_number = ct.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | ct.startswith("DECIMAL")
+    is_numeric_text = (ct == "STRING") & (F.col("_c").rlike(_DECIMAL_TEXT) | (F.col("_c") == "NaN"))
+    flagged = typed.select(
+        "*",
+        (
+            F.col("_vt").startswith("OBJECT") & F.rtrim("payload").endswith("}")
+        ).alias("_is_object"),
+        (F.col("_st") == "STRING").alias("_sym_is_string"),
+        F.regexp_replace("_s", _EDGE_SPACE, "").alias("_sym_trim"),
+        F.when(
+            (F.col("_dt") == "STRING") & F.col("_d").rlike(_ISO_DATE_TEXT),
+            F.try_to_date(F.col("_d"), "yyyy-MM-dd"),
+        ).alias("_date"),
+        (ct.isNull() | (ct == "VOID") | is_number | is_numeric_text).alias("_close_ok"),
+        F.when(is_number | is_numeric_text, nan_to_null("_cd")).alias("_close"),
     )
-    return {
-        "is_object": is_object,
-        "raw_symbol": F.when(symbol_is_string, raw_symbol),
-        "symbol_ok": symbol_is_string & (F.length(trimmed) > 0),
-        "symbol": trimmed,
-        "date": parsed_date,
-        "close_ok": close_ok,
-        "close": close_value,
-    }
+    return flagged.drop("_vt", "_st", "_dt", "_d", "_ct", "_c", "_cd")
 
 
 def decode_payloads(payloads: DataFrame) -> DataFrame:
@@ -77,30 +75,24 @@ def decode_payloads(payloads: DataFrame) -> DataFrame:
     Accepted rows have a trimmed symbol, a real ``yyyy-MM-dd`` date and a double
     close that is NULL for an absent, ``null`` or NaN price.
     """
-    f = _decoded_fields(F.col("payload"))
+    f = _with_fields(payloads)
     reason = (
-        F.when(~F.coalesce(f["is_object"], F.lit(False)), F.lit("malformed"))
-        .when(~F.coalesce(f["symbol_ok"], F.lit(False)), F.lit("missing_symbol"))
-        .when(f["date"].isNull(), F.lit("bad_time"))
-        .when(~F.coalesce(f["close_ok"], F.lit(False)), F.lit("bad_price"))
-    )
-    decoded = payloads.select(
-        "payload_id",
-        "received_at",
-        "source",
-        "payload",
-        f["symbol"].alias("symbol"),
-        f["date"].alias("bar_date"),
-        f["close"].alias("close"),
-        reason.alias("reject_reason"),
+        F.when(~F.coalesce("_is_object", F.lit(False)), F.lit("malformed"))
+        .when(
+            ~F.coalesce(F.col("_sym_is_string") & (F.length("_sym_trim") > 0), F.lit(False)),
+            F.lit("missing_symbol"),
+        )
+        .when(F.col("_date").isNull(), F.lit("bad_time"))
+        .when(~F.coalesce("_close_ok", F.lit(False)), F.lit("bad_price"))
     )
+    decided = f.withColumn("reject_reason", reason)
     accepted = F.col("reject_reason").isNull()
-    return decoded.select(
+    return decided.select(
         "payload_id",
         "received_at",
-        F.when(accepted, F.col("symbol")).alias("symbol"),
-        F.when(accepted, F.col("bar_date")).alias("bar_date"),
-        F.when(accepted, F.col("close")).alias("close"),
+        F.when(accepted, F.col("_sym_trim")).alias("symbol"),
+        F.when(accepted, F.col("_date")).alias("bar_date"),
+        F.when(accepted, F.col("_close")).alias("close"),
         "reject_reason",
         "source",
         "payload",
@@ -136,13 +128,12 @@ def typed_ingest(payloads: DataFrame) -> DataFrame:
     it is a real ``yyyy-MM-dd`` day, the close only if numeric; the average
     columns are typed NULLs to be filled later.
     """
-    f = _decoded_fields(F.col("payload"))
     null_double = F.lit(None).cast("double")
-    return payloads.where(f["is_object"]).select(
+    return _with_fields(payloads).where(F.coalesce("_is_object", F.lit(False))).select(
         "payload_id",
-        f["raw_symbol"].alias("symbol"),
-        f["date"].alias("bar_date"),
-        F.when(f["close_ok"], f["close"]).alias("close"),
+        F.when(F.col("_sym_is_string"), F.col("_s")).alias("symbol"),
+        F.col("_date").alias("bar_date"),
+        F.when(F.col("_close_ok"), F.col("_close")).alias("close"),
         null_double.alias("sma_fast"),
         null_double.alias("sma_slow"),
     )

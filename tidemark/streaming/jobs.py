@@ -201,63 +201,100 @@ UNIQUE_TICK_SCHEMA = T.StructType(
         T.StructField("size", T.LongType()),
         T.StructField("venue", T.StringType()),
         T.StructField("received_at", T.TimestampType()),
-        T.StructField("tick_day", T.DateType()),
+        T.StructField("seq_block", T.LongType()),
+        T.StructField("sym_bucket", T.IntegerType()),
     ]
 )
+TICK_COLUMNS = ("symbol", "seq", "ts", "price", "size", "venue", "received_at")
+KEY_PARTITIONS = ("seq_block", "sym_bucket")
+
+# Ticks per sequence block and symbol hash buckets of the stored key table.
+# Sequence numbers rise with time per symbol, so a micro-batch of recent ticks
+# touches few blocks; together with the bucket that bounds what it reads back.
+SEQ_BLOCK = 1 << 16
+SYMBOL_BUCKETS = 64
+
+
+def _with_key_partitions(df: DataFrame) -> DataFrame:
+    return df.withColumn("seq_block", F.floor(F.col("seq") / F.lit(SEQ_BLOCK)).cast("long")).withColumn(
+        "sym_bucket", F.pmod(F.xxhash64("symbol"), F.lit(SYMBOL_BUCKETS)).cast("int")
+    )
+
+
+def fresh_unique_ticks(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame:
+    """The batch's first received copy of each (symbol, seq) not yet stored at ``path``.
+
+    Only the stored partitions whose (block, bucket) the batch touches are read:
+    their short list is taken from the batch and turned into partition filters.
+    """
+    unique = _with_key_partitions(tick_ops.tick_dedup(batch).drop("copies"))
+    touched = unique.select(*KEY_PARTITIONS).distinct().collect()
+    blocks = sorted({r["seq_block"] for r in touched})
+    buckets = sorted({r["sym_bucket"] for r in touched})
+    stored = (
+        spark.read.schema(UNIQUE_TICK_SCHEMA)
+        .parquet(path)
+        .where(F.col("seq_block").isin(blocks) & F.col("sym_bucket").isin(buckets))
+        .select(*KEY_PARTITIONS, "symbol", "seq")
+    )
+    return unique.join(stored, [*KEY_PARTITIONS, "symbol", "seq"], "left_anti")
+
+
+def append_ticks(ticks: DataFrame, path: str) -> None:
+    ticks.select(*[f.name for f in UNIQUE_TICK_SCHEMA.fields]).write.mode("append").partitionBy(
+        *KEY_PARTITIONS
+    ).parquet(path)
 
 
 def unique_tick_writer(spark: SparkSession, path: str):
     """A ``foreachBatch`` handler appending each (symbol, seq) once to the table at ``path``.
 
     Within a batch the first received copy wins (ties as in batch dedup);
-    across batches the stored table itself is the memory: a key already in
-    it is skipped. The table is partitioned by tick day, and a copy shares
-    its original's ts, so the anti-join reads only the days the batch
-    touches. An append is one atomic job, so a batch retried after a crash
-    finds its own rows and writes nothing twice; no streaming state grows.
+    across batches the stored table itself is the memory, so no streaming
+    state grows, however late a copy arrives. An append is one atomic job, so
+    a batch retried after a crash finds its own rows and writes nothing twice.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        unique = tick_ops.tick_dedup(batch).drop("copies").withColumn("tick_day", utc_date("ts"))
-        stored = spark.read.schema(UNIQUE_TICK_SCHEMA).parquet(path).select("tick_day", "symbol", "seq")
-        fresh = unique.join(stored, ["tick_day", "symbol", "seq"], "left_anti")
-        fresh.select(*[f.name for f in UNIQUE_TICK_SCHEMA.fields]).write.mode("append").partitionBy(
-            "tick_day"
-        ).parquet(path)
+        append_ticks(fresh_unique_ticks(spark, batch, path), path)
 
     return handle
 
 
-def init_table(spark: SparkSession, schema: T.StructType, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Create an empty table so the first batch has something to read."""
-    store.write_table(spark.createDataFrame([], schema), path, partition_by)
-
+def daily_close_writer(spark: SparkSession, ticks_path: str, updates_path: str):
+    """A ``foreachBatch`` handler keeping daily closes from priced ticks, each (symbol, seq) once.
 
-def daily_close_updates(ticks: DataFrame) -> DataFrame:
-    """Streaming daily close per symbol and UTC day over clean ticks (each (symbol, seq) once)."""
-    clean = ticks.where(F.col("price").isNotNull()).dropDuplicates(["symbol", "seq"])
-    return clean.groupBy("symbol", utc_date("ts").alias("bar_date")).agg(
-        F.max(F.struct("ts", "seq", "price")).alias("k"), F.count(F.lit(1)).alias("ticks")
-    ).select("symbol", "bar_date", F.col("k.price").alias("close"), "ticks")
-
-
-def update_log_writer(path: str):
-    """``foreachBatch`` handler appending each batch's updated rows tagged with the batch id."""
+    Each batch appends, tagged with its id, the partial close and count of its
+    fresh ticks per (symbol, day), then the fresh ticks themselves. A retry
+    after a crash between the two writes recomputes the same partials under
+    the same id (dropped again on read); after both, nothing is fresh. Both
+    writes see the same stored ticks, so ``fresh`` is the same set for each.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
+        fresh = fresh_unique_ticks(spark, batch.where(F.col("price").isNotNull()), ticks_path)
+        partial = fresh.groupBy("symbol", utc_date("ts").alias("bar_date")).agg(
+            F.max(F.struct("ts", "seq", "price")).alias("last"), F.count(F.lit(1)).alias("ticks")
+        )
+        partial.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(updates_path)
+        append_ticks(fresh, ticks_path)
 
     return handle
 
 
-def latest_updates(log: DataFrame, keys: tuple[str, ...], values: tuple[str, ...]) -> DataFrame:
-    """The current table from an update log: per key, the row of the greatest batch id.
+def daily_closes(updates: DataFrame) -> DataFrame:
+    """The daily bars from the partials log: one partial per (symbol, day, batch), then combined."""
+    once = updates.groupBy("symbol", "bar_date", "batch_id").agg(
+        F.first("last").alias("last"), F.first("ticks").alias("ticks")
+    )
+    return once.groupBy("symbol", "bar_date").agg(
+        F.max("last").alias("last"), F.sum("ticks").alias("ticks")
+    ).select("symbol", "bar_date", F.col("last.price").alias("close"), "ticks")
 
-    A batch retried after a crash appends the same rows again under the same
-    id; they are identical, so the pick is unaffected.
-    """
-    latest = F.max(F.struct("batch_id", *values)).alias("r")
-    return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"r.{v}").alias(v) for v in values])
+
+def init_table(spark: SparkSession, schema: T.StructType, path: str, partition_by: tuple[str, ...] = ()) -> None:
+    """Create an empty table so the first batch has something to read."""
+    store.write_table(spark.createDataFrame([], schema), path, partition_by)
 
 
 # ---------------------------------------------------------------- jobs over a folder of tables
@@ -354,14 +391,14 @@ def stream_intraday_crossover(spark: SparkSession, tables_dir: str) -> DataFrame
 def stream_tick_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = store.new_run_dir(spark, "stream_tick_dedup")
     path = run + "/ticks"
-    init_table(spark, UNIQUE_TICK_SCHEMA, path, ("tick_day",))
+    init_table(spark, UNIQUE_TICK_SCHEMA, path, KEY_PARTITIONS)
     drain_with(_source(spark, tables_dir, "quote_ticks"), unique_tick_writer(spark, path), run + "/_checkpoint")
-    cols = [f.name for f in UNIQUE_TICK_SCHEMA.fields if f.name != "tick_day"]
-    return spark.read.schema(UNIQUE_TICK_SCHEMA).parquet(path).select(*cols)
+    return spark.read.schema(UNIQUE_TICK_SCHEMA).parquet(path).select(*TICK_COLUMNS)
 
 
 def stream_daily_close(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = store.new_run_dir(spark, "stream_daily_close")
-    updates = daily_close_updates(_source(spark, tables_dir, "quote_ticks"))
-    drain_with(updates, update_log_writer(run + "/updates"), run + "/_checkpoint", output_mode="update")
-    return latest_updates(spark.read.parquet(run + "/updates"), ("symbol", "bar_date"), ("close", "ticks"))
+    init_table(spark, UNIQUE_TICK_SCHEMA, run + "/ticks", KEY_PARTITIONS)
+    handler = daily_close_writer(spark, run + "/ticks", run + "/updates")
+    drain_with(_source(spark, tables_dir, "quote_ticks"), handler, run + "/_checkpoint")
+    return daily_closes(spark.read.parquet(run + "/updates"))

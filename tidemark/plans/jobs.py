@@ -472,3 +472,25 @@ def tick_feed_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tick_bars.join(live, ["symbol", "bar_date"]).withColumn(
         "diff", F.col("tick_close") - F.col("feed_close")
     )
+
+
+def daily_incremental_crossover(
+    spark: SparkSession,
+    tables_dir: str,
+    start: str = HISTORY_START,
+    cutoff: str = HISTORY_CUTOFF,
+    end: str = LIVE_END,
+) -> DataFrame:
+    """The live phase run one day at a time from a stored state log; equals the crossover job."""
+    from tidemark.plans import incremental
+    from tidemark.streaming.jobs import history_state
+
+    run = store.new_run_dir(spark, "daily_incremental_crossover")
+    clean, instruments = _job_inputs(spark, tables_dir)
+    history = xo.prepared_history(clean, instruments, start, cutoff)
+    state = store.write_and_reread(spark, history_state(history), run + "/history_state")
+    kept = store.write_and_reread(
+        spark, xo.kept_live_bars(_live(spark, tables_dir), instruments, cutoff, end), run + "/kept"
+    )
+    incremental.run_days(spark, kept, state, run + "/log", cutoff)
+    return incremental.decisions(spark, run + "/log")

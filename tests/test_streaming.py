@@ -126,3 +126,41 @@ def test_intraday_stream_matches_batch_when_ticks_arrive_in_order(spark, scratch
     assert got.count() == 79
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert got.where(F.col("action") != "hold").count() > 0
+
+
+def test_basket_stream_decides_complete_days_only(spark, scratch):
+    from tidemark.operators import align
+    from tidemark.streaming import baskets
+
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    inst = spark.createDataFrame(
+        [("A", "AB", None, "VNA", "USD", D(2000, 1, 1), 2), ("B", "AB", None, "VNA", "USD", D(2000, 1, 1), 2)],
+        tables.INSTRUMENTS,
+    )
+    members = align.basket_members(inst)
+    hist_rows = [(s, D(2023, 1, 1) + dt.timedelta(days=i), p) for s, p in (("A", 100.0), ("B", 50.0)) for i in range(41)]
+    hist = spark.createDataFrame(hist_rows, "symbol string, bar_date date, close double")
+    history = baskets.basket_history(streams.history_state(hist), members)
+    rcv = lambda i: dt.datetime(2023, 3, 1) + dt.timedelta(hours=i)
+    days = [D(2023, 2, 11) + dt.timedelta(days=i) for i in range(12)]
+    rows, pid = [], 0
+    for i, d in enumerate(days):
+        for s, base in (("A", 100.0), ("B", 50.0)):
+            if s == "B" and i == 4:
+                continue  # B never delivers this day, so neither member is decided on it
+            pid += 1
+            rows.append(_payload(pid, s, d, base + (i % 5) - 2.0, rcv(pid)))
+    _land(spark, landing, "b1", rows[:9], tables.FEED_PAYLOADS)
+    _land(spark, landing, "b2", rows[9:], tables.FEED_PAYLOADS)
+    out, ck = os.path.join(scratch, "signals"), os.path.join(scratch, "ck")
+    source = streams.read_landed(spark, landing, tables.FEED_PAYLOADS, max_files_per_trigger=1)
+    streams.drain_to_table(baskets.basket_decisions(streams.accepted_stream(source), members, history), out, ck)
+    got = spark.read.parquet(out).select(*streams.DECISION_COLUMNS)
+    kept = spark.createDataFrame(
+        [(s, d, base + (i % 5) - 2.0) for i, d in enumerate(days) if i != 4 for s, base in (("A", 100.0), ("B", 50.0))],
+        "symbol string, bar_date date, close double",
+    )
+    want = xo.decide_live(hist, kept)
+    assert got.count() == 22
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

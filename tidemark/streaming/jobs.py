@@ -402,3 +402,22 @@ def stream_daily_close(spark: SparkSession, tables_dir: str) -> DataFrame:
     handler = daily_close_writer(spark, run + "/ticks", run + "/updates")
     drain_with(_source(spark, tables_dir, "quote_ticks"), handler, run + "/_checkpoint")
     return daily_closes(spark.read.parquet(run + "/updates"))
+
+
+def stream_basket_crossover(
+    spark: SparkSession, tables_dir: str, start: str = "2023-10-01", cutoff: str = "2023-12-31", end: str = "2025-08-22"
+) -> DataFrame:
+    """Streaming crossover deciding a live day only once every basket member has a close."""
+    from tidemark.operators import align
+    from tidemark.streaming import baskets
+
+    run = store.new_run_dir(spark, "stream_basket_crossover")
+    members = store.write_and_reread(
+        spark, align.basket_members(tables.read_instruments(spark, tables_dir)), run + "/members"
+    )
+    history = store.write_and_reread(
+        spark, baskets.basket_history(_history(spark, tables_dir, start, cutoff, run), members), run + "/baskets"
+    )
+    live = live_window(accepted_stream(_source(spark, tables_dir, "feed_payloads")), cutoff, end)
+    drain_to_table(baskets.basket_decisions(live, members, history), run + "/signals", run + "/_checkpoint")
+    return spark.read.parquet(run + "/signals").select(*DECISION_COLUMNS)

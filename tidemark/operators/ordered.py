@@ -24,7 +24,7 @@ their comparison are exact for decimals of up to six places.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -204,13 +204,17 @@ def crossover_rows(
     fast_rows: int = 11,
     slow_rows: int = 41,
     block_rows: int = DEFAULT_BLOCK_ROWS,
+    stage: Callable[[DataFrame, str], DataFrame] | None = None,
 ) -> DataFrame:
     """Averages, cmp, regime and action with each key's first row as its seed.
 
     The seed row (``_pos == 0``) is returned too; callers drop it to emit only
-    decisions.
+    decisions. The positions and the averages each feed two branches (a
+    summary and the join back); ``stage(df, name)`` may store them as tables
+    so each is computed once and the lineage is cut.
     """
-    positioned = add_position(df, keys, order, slice_col)
-    with_ma = add_moving_averages(positioned, keys, price, fast_rows, slow_rows, block_rows)
+    stage = stage or (lambda d, _name: d)
+    positioned = stage(add_position(stage(df, "input"), keys, order, slice_col), "positioned")
+    with_ma = stage(add_moving_averages(positioned, keys, price, fast_rows, slow_rows, block_rows), "averaged")
     code = F.when(F.col(POS) == 0, seed_code(F.col("cmp"))).otherwise(move_code(F.col("cmp")))
     return add_regimes(with_ma, keys, code)

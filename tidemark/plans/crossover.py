@@ -282,6 +282,7 @@ def intraday_decisions(
     fast_rows: int = FAST_ROWS,
     slow_rows: int = SLOW_ROWS,
     block_rows: int = ordered.DEFAULT_BLOCK_ROWS,
+    stage=None,
 ) -> DataFrame:
     """Crossover on clean ticks ordered by (ts, seq), seed row included (``_pos == 0``).
 
@@ -291,21 +292,23 @@ def intraday_decisions(
     """
     hour = F.floor(F.unix_micros("ts") / F.lit(3_600_000_000))
     return ordered.crossover_rows(
-        clean_ticks, ["symbol"], ["ts", "seq"], hour, "price", fast_rows, slow_rows, block_rows
+        clean_ticks, ["symbol"], ["ts", "seq"], hour, "price", fast_rows, slow_rows, block_rows, stage
     )
 
 
-def intraday_crossover(clean_ticks: DataFrame, block_rows: int = ordered.DEFAULT_BLOCK_ROWS) -> DataFrame:
+def intraday_crossover(
+    clean_ticks: DataFrame, block_rows: int = ordered.DEFAULT_BLOCK_ROWS, stage=None
+) -> DataFrame:
     """One decision per clean tick except each symbol's first."""
-    d = intraday_decisions(clean_ticks, block_rows=block_rows)
+    d = intraday_decisions(clean_ticks, block_rows=block_rows, stage=stage)
     return d.where(F.col(ordered.POS) > 0).select(*INTRADAY_COLUMNS)
 
 
 def intraday_current_regimes(
-    clean_ticks: DataFrame, block_rows: int = ordered.DEFAULT_BLOCK_ROWS
+    clean_ticks: DataFrame, block_rows: int = ordered.DEFAULT_BLOCK_ROWS, stage=None
 ) -> DataFrame:
     """Each symbol's last clean tick with its averages, regime and action (NULL for a lone seed)."""
-    d = intraday_decisions(clean_ticks, block_rows=block_rows)
+    d = intraday_decisions(clean_ticks, block_rows=block_rows, stage=stage)
     fields = [c for c in INTRADAY_COLUMNS if c != "symbol"]
     last = d.groupBy("symbol").agg(F.max(F.struct(ordered.POS, *fields)).alias("r"))
     return last.select(
@@ -316,12 +319,12 @@ def intraday_current_regimes(
 
 
 def interval_crossover(
-    interval_bars: DataFrame, block_rows: int = ordered.DEFAULT_BLOCK_ROWS
+    interval_bars: DataFrame, block_rows: int = ordered.DEFAULT_BLOCK_ROWS, stage=None
 ) -> DataFrame:
     """Crossover on fixed-interval closing bars, each symbol's first bar as seed."""
     day = F.floor(F.unix_micros("interval_start") / F.lit(86_400_000_000))
     d = ordered.crossover_rows(
-        interval_bars, ["symbol"], ["interval_start"], day, "close", FAST_ROWS, SLOW_ROWS, block_rows
+        interval_bars, ["symbol"], ["interval_start"], day, "close", FAST_ROWS, SLOW_ROWS, block_rows, stage
     )
     return d.where(F.col(ordered.POS) > 0).select(
         "symbol", "interval_start", "close", "sma_fast", "sma_slow", "cmp", "regime", "action"

@@ -452,16 +452,19 @@ def tick_close_crossover(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def intraday_crossover(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = store.new_run_dir(spark, "intraday_crossover") + "/signals"
-    return store.write_and_reread(spark, xo.intraday_crossover(_clean_ticks(spark, tables_dir)), path)
+    run = store.new_run_dir(spark, "intraday_crossover")
+    signals = xo.intraday_crossover(_clean_ticks(spark, tables_dir), stage=store.stager(spark, run))
+    return store.write_and_reread(spark, signals, run + "/signals")
 
 
 def intraday_current_regimes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return xo.intraday_current_regimes(_clean_ticks(spark, tables_dir))
+    run = store.new_run_dir(spark, "intraday_current_regimes")
+    return xo.intraday_current_regimes(_clean_ticks(spark, tables_dir), stage=store.stager(spark, run))
 
 
 def intraday_interval_crossover(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return xo.interval_crossover(tick_interval_bars(spark, tables_dir))
+    run = store.new_run_dir(spark, "intraday_interval_crossover")
+    return xo.interval_crossover(tick_interval_bars(spark, tables_dir), stage=store.stager(spark, run))
 
 
 def tick_feed_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -69,3 +69,12 @@ def write_and_reread(
     write_table(df, path, partition_by)
     cols = list(columns or df.columns)
     return read_table(spark, path).select(*cols)
+
+
+def stager(spark: SparkSession, run_dir: str):
+    """A ``stage(df, name)`` callable storing intermediate results under ``run_dir``."""
+
+    def stage(df: DataFrame, name: str) -> DataFrame:
+        return write_and_reread(spark, df, f"{run_dir}/stage-{name}")
+
+    return stage

@@ -340,12 +340,14 @@ def run_crossover_job(
     store.write_table(feed.accepted_rows(decoded), run + "/accepted")
     accepted = store.read_table(spark, run + "/accepted")
     clean, instruments = _job_inputs(spark, tables_dir)
-    history = xo.prepared_history(clean, instruments, start, cutoff)
+    # The filled history feeds both the seed and the decisions; storing it once
+    # keeps the calendar and fill from being computed twice.
+    history = store.write_and_reread(spark, xo.prepared_history(clean, instruments, start, cutoff), run + "/history")
     store.write_table(xo.regime_seed(xo.history_indicators(history)), run + "/seed")
     kept = xo.kept_live_bars(feed.latest_live_bars(accepted), instruments, cutoff, end)
     signals = xo.decide_live(history, kept).withColumn("year", F.year("bar_date"))
     store.write_table(signals, run + "/signals", ("year",))
-    return {name: f"{run}/{name}" for name in ("quarantine", "accepted", "seed", "signals")}
+    return {name: f"{run}/{name}" for name in ("quarantine", "accepted", "history", "seed", "signals")}
 
 
 def crossover_job(spark: SparkSession, tables_dir: str) -> DataFrame:

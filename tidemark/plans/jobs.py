@@ -494,8 +494,12 @@ def daily_incremental_crossover(
     clean, instruments = _job_inputs(spark, tables_dir)
     history = xo.prepared_history(clean, instruments, start, cutoff)
     state = store.write_and_reread(spark, history_state(history), run + "/history_state")
+    # Partitioned by day so that each day's step reads only its own bars.
     kept = store.write_and_reread(
-        spark, xo.kept_live_bars(_live(spark, tables_dir), instruments, cutoff, end), run + "/kept"
+        spark,
+        xo.kept_live_bars(_live(spark, tables_dir), instruments, cutoff, end),
+        run + "/kept",
+        partition_by=("bar_date",),
     )
     incremental.run_days(spark, kept, state, run + "/log", cutoff)
     return incremental.decisions(spark, run + "/log")

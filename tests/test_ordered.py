@@ -56,3 +56,28 @@ def test_block_size_must_exceed_halo(spark):
     clean = _ticks(spark)
     with pytest.raises(ValueError):
         xo.intraday_crossover(clean, block_rows=40)
+
+
+@pytest.mark.parametrize("block_rows", [101, 150, 1000])
+def test_window_sweep_matches_one_pair_at_a_time(spark, block_rows):
+    clean = _ticks(spark)
+    got = {
+        (r.symbol, r.fast_rows, r.slow_rows): (r.buys, r.sells)
+        for r in xo.intraday_window_sweep(clean, (5, 11), (41, 101), block_rows=block_rows).collect()
+    }
+    want = {}
+    for fast in (5, 11):
+        for slow in (41, 101):
+            with_ma = indicators.with_averages(clean, fast, slow, keys=("symbol",), order=("ts", "seq"), price="price")
+            decided = indicators.first_row_seeded(with_ma, keys=("symbol",), order=("ts", "seq"))
+            for r in decided.groupBy("symbol").agg(
+                F.count(F.when(F.col("action") == "buy", 1)).alias("b"),
+                F.count(F.when(F.col("action") == "sell", 1)).alias("s"),
+            ).collect():
+                want[(r.symbol, fast, slow)] = (r.b, r.s)
+    # A symbol with one tick has only its seed and no decision rows.
+    for fast in (5, 11):
+        for slow in (41, 101):
+            want.setdefault(("ONE", fast, slow), (0, 0))
+    assert got == want
+    assert sum(b + s for b, s in got.values()) > 0

@@ -154,33 +154,53 @@ def move_code(cmp: Column) -> Column:
     return F.when(cmp != 0, cmp)
 
 
-def add_regimes(df: DataFrame, keys: Sequence[str], code: Column) -> DataFrame:
-    """Carry the last non-NULL ``code`` forward and derive regime and action.
-
-    ``code`` is +1/-1 where a row sets the regime and NULL where it keeps it.
-    Adds ``regime`` (after the row: ``higher``, ``lower`` or NULL),
-    ``_before`` (the code before the row) and ``action``: ``buy`` on a move
-    from lower to higher, ``sell`` from higher to lower, else ``hold`` (also
-    when the regime was NULL before). Needs ``_pos`` and ``_blk``.
+def carry_codes(df: DataFrame, keys: Sequence[str], codes: dict[str, Column]) -> DataFrame:
+    """Carry several regime codes forward over the same ordering in one pass.
+
+    Each entry of ``codes`` is +1/-1 where a row sets that regime and NULL
+    where it keeps it. For every name adds ``<name>_after`` (the last non-NULL
+    code at or before the row) and ``<name>_before`` (strictly before it).
+    All codes share one sort of each ``(key, block)`` partition, one per-block
+    summary and one join of the carried codes. Needs ``_pos`` and ``_blk``.
     """
     keys = list(keys)
-    coded = df.withColumn("_code", code)
+    names = list(codes)
+    coded = df.select("*", *[c.alias(f"_c_{n}") for n, c in codes.items()])
     w = Window.partitionBy(*keys, BLOCK).orderBy(POS)
-    coded = coded.withColumn(
-        "_after_local", F.last("_code", ignorenulls=True).over(w.rowsBetween(_UNBOUNDED, 0))
-    ).withColumn(
-        "_before_local", F.last("_code", ignorenulls=True).over(w.rowsBetween(_UNBOUNDED, -1))
-    )
+    local = []
+    for n in names:
+        local.append(F.last(f"_c_{n}", ignorenulls=True).over(w.rowsBetween(_UNBOUNDED, 0)).alias(f"_la_{n}"))
+        local.append(F.last(f"_c_{n}", ignorenulls=True).over(w.rowsBetween(_UNBOUNDED, -1)).alias(f"_lb_{n}"))
+    coded = coded.select("*", *local)
     blocks = coded.groupBy(*keys, BLOCK).agg(
-        F.max_by("_code", F.when(F.col("_code").isNotNull(), F.col(POS))).alias("_blk_last")
+        *[F.max_by(f"_c_{n}", F.when(F.col(f"_c_{n}").isNotNull(), F.col(POS))).alias(f"_bl_{n}") for n in names]
     )
     earlier = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(_UNBOUNDED, -1)
     carry = blocks.select(
-        *keys, BLOCK, F.last("_blk_last", ignorenulls=True).over(earlier).alias("_carry")
+        *keys, BLOCK, *[F.last(f"_bl_{n}", ignorenulls=True).over(earlier).alias(f"_cy_{n}") for n in names]
     )
     joined = coded.join(carry, [*keys, BLOCK])
-    after = F.coalesce("_after_local", "_carry")
-    before = F.coalesce("_before_local", "_carry")
+    out = joined.select(
+        "*",
+        *[F.coalesce(f"_la_{n}", f"_cy_{n}").alias(f"{n}_after") for n in names],
+        *[F.coalesce(f"_lb_{n}", f"_cy_{n}").alias(f"{n}_before") for n in names],
+    )
+    temp = [f"{p}_{n}" for n in names for p in ("_c", "_la", "_lb", "_cy")]
+    return out.drop(*temp)
+
+
+def add_regimes(df: DataFrame, keys: Sequence[str], code: Column) -> DataFrame:
+    """Carry the last non-NULL ``code`` forward and derive regime and action.
+
+    ``code`` is +1/-1 where a row sets the regime and NULL where it keeps it.
+    Adds ``regime`` (after the row: ``higher``, ``lower`` or NULL),
+    ``_before`` (the code before the row) and ``action``: ``buy`` on a move
+    from lower to higher, ``sell`` from higher to lower, else ``hold`` (also
+    when the regime was NULL before). Needs ``_pos`` and ``_blk``.
+    """
+    carried = carry_codes(df, keys, {"_code": code})
+    after = F.col("_code_after")
+    before = F.col("_code_before")
     action = (
         F.when(before.isNull(), F.lit("hold"))
         .when((before == -1) & (after == 1), F.lit("buy"))
@@ -188,10 +208,10 @@ def add_regimes(df: DataFrame, keys: Sequence[str], code: Column) -> DataFrame:
         .otherwise(F.lit("hold"))
     )
     return (
-        joined.withColumn("regime", F.when(after == 1, "higher").when(after == -1, "lower"))
+        carried.withColumn("regime", F.when(after == 1, "higher").when(after == -1, "lower"))
         .withColumn("_before", before)
         .withColumn("action", action)
-        .drop("_after_local", "_before_local", "_carry", "_code")
+        .drop("_code_after", "_code_before")
     )
 
 

@@ -318,6 +318,66 @@ def intraday_current_regimes(
     )
 
 
+def intraday_window_sweep(
+    clean_ticks: DataFrame,
+    fast_choices: tuple[int, ...] = (5, 11, 21),
+    slow_choices: tuple[int, ...] = (41, 61, 101),
+    block_rows: int = ordered.DEFAULT_BLOCK_ROWS,
+    stage=None,
+) -> DataFrame:
+    """Buy and sell counts per symbol for every (fast, slow) frame pair on clean ticks.
+
+    Ticks are ordered by (ts, seq) and each symbol's first tick seeds every
+    pair's regime, as in ``intraday_crossover``. Positions are taken once;
+    every frame size is summed in one pass over the block partitions, and
+    all pairs' regimes are carried in one more, so the tick rows are sorted
+    twice whatever the number of pairs and are never multiplied by it. The
+    per-pair counts are partial aggregates per symbol, turned into one row
+    per pair at the end.
+    """
+    from tidemark.functions.columns import price_units
+
+    stage = stage or (lambda d, _name: d)
+    hour = F.floor(F.unix_micros("ts") / F.lit(3_600_000_000))
+    ticks_in = stage(clean_ticks.select("symbol", "ts", "seq", "price"), "input")
+    positioned = stage(ordered.add_position(ticks_in, ["symbol"], ["ts", "seq"], hour), "positioned")
+    units = price_units(F.col("price"))
+    sizes = sorted(set(fast_choices) | set(slow_choices))
+    frames = {}
+    for n in sizes:
+        frames[f"_s{n}"] = (n, F.sum(units))
+        frames[f"_n{n}"] = (n, F.count(units))
+    framed = ordered.add_block_frames(positioned, ["symbol"], frames, max(sizes) - 1, block_rows)
+    pairs = [(f, s) for f in fast_choices for s in slow_choices]
+    seed = F.col(ordered.POS) == 0
+    codes = {}
+    for f, s in pairs:
+        cmp = ordered.exact_comparison(F.col(f"_s{f}"), F.col(f"_n{f}"), F.col(f"_s{s}"), F.col(f"_n{s}"))
+        codes[f"p{f}_{s}"] = F.when(seed, seed_code(cmp)).otherwise(move_code(cmp))
+    # The carry reads its input twice (block summary and join back); store the
+    # narrow code columns once rather than recompute the frame sums.
+    coded = stage(framed.select("symbol", ordered.POS, ordered.BLOCK, *[c.alias(n) for n, c in codes.items()]), "coded")
+    carried = ordered.carry_codes(coded, ["symbol"], {n: F.col(n) for n in codes})
+    counts = []
+    for f, s in pairs:
+        before, after = F.col(f"p{f}_{s}_before"), F.col(f"p{f}_{s}_after")
+        counts.append(F.count(F.when((before == -1) & (after == 1), 1)).alias(f"b{f}_{s}"))
+        counts.append(F.count(F.when((before == 1) & (after == -1), 1)).alias(f"x{f}_{s}"))
+    per_symbol = carried.groupBy("symbol").agg(*counts)
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(f).alias("fast_rows"),
+                F.lit(s).alias("slow_rows"),
+                F.col(f"b{f}_{s}").alias("buys"),
+                F.col(f"x{f}_{s}").alias("sells"),
+            )
+            for f, s in pairs
+        ]
+    )
+    return per_symbol.select("symbol", F.inline(rows))
+
+
 def interval_crossover(
     interval_bars: DataFrame, block_rows: int = ordered.DEFAULT_BLOCK_ROWS, stage=None
 ) -> DataFrame:

@@ -464,6 +464,12 @@ def intraday_current_regimes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return xo.intraday_current_regimes(_clean_ticks(spark, tables_dir), stage=store.stager(spark, run))
 
 
+def intraday_window_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trade counts per symbol and (fast, slow) frame pair on clean ticks."""
+    run = store.new_run_dir(spark, "intraday_window_sweep")
+    return xo.intraday_window_sweep(_clean_ticks(spark, tables_dir), stage=store.stager(spark, run))
+
+
 def intraday_interval_crossover(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = store.new_run_dir(spark, "intraday_interval_crossover")
     return xo.interval_crossover(tick_interval_bars(spark, tables_dir), stage=store.stager(spark, run))

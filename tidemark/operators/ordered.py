@@ -11,9 +11,10 @@ single core. The operators here never partition by the symbol alone:
    row's 0-based position within its key.
 2. **Trailing frames.** Positions cut each key into fixed-size blocks of
    ``block_rows``. The last ``halo`` rows of every block are also sent to the
-   next block, so a ``rowsBetween(-(n - 1), 0)`` frame over ``(key, block)``
-   sees exactly the rows it would see over the whole key. Work per task is
-   bounded by ``block_rows`` whatever the key's size.
+   next block, so a trailing frame of ``n`` rows over ``(key, block)`` sees
+   exactly the rows it would see over the whole key. Work per task is
+   bounded by ``block_rows`` whatever the key's size, and a frame sum is a
+   difference of running totals, so its cost does not grow with ``n``.
 3. **Carried regime.** The regime after a row is the last non-NULL code at or
    before it. Each block computes it locally; a per-block summary, windowed
    over blocks only, supplies the code carried in from earlier blocks.
@@ -66,20 +67,25 @@ def add_position(
     )
 
 
-def add_block_frames(
+def add_block_sums(
     df: DataFrame,
     keys: Sequence[str],
-    aggregates: dict[str, tuple[int, Column]],
-    halo: int,
+    value: Column,
+    sizes: Sequence[int],
     block_rows: int = DEFAULT_BLOCK_ROWS,
 ) -> DataFrame:
-    """Evaluate trailing-frame window aggregates over ``(key, block)`` partitions.
-
-    ``aggregates`` maps an output name to ``(rows, aggregate)`` where the frame
-    is the current row and the ``rows - 1`` before it. ``halo`` must be at least
-    the largest ``rows - 1``. Needs ``_pos``; adds ``_blk``. Halo copies are
-    removed before returning, so there is one row per input row.
+    """Trailing sums and non-NULL counts of ``value`` over ``(key, block)`` partitions.
+
+    For every ``n`` in ``sizes`` adds ``_s<n>`` (sum of the non-NULL values
+    among the current row and the ``n - 1`` before it; 0 when there are none)
+    and ``_n<n>`` (their count). Each is a running total minus the same total
+    ``n`` rows back, so a row costs the same whatever ``n`` is; a sliding
+    frame would re-add all ``n`` rows for every row. ``value`` must be an
+    integral column so the differences are exact. Needs ``_pos``; adds
+    ``_blk``. Halo copies are removed before returning, so there is one row
+    per input row.
     """
+    halo = max(sizes) - 1
     if block_rows <= halo:
         raise ValueError(f"block_rows ({block_rows}) must exceed the halo ({halo})")
     keys = list(keys)
@@ -89,9 +95,15 @@ def add_block_frames(
     targets = F.when(in_tail & F.lit(halo > 0), F.array(home, home + 1)).otherwise(F.array(home))
     spread = df.withColumn("_home", home).withColumn(BLOCK, F.explode(targets))
     w = Window.partitionBy(*keys, BLOCK).orderBy(POS)
-    for name, (rows, agg) in aggregates.items():
-        spread = spread.withColumn(name, agg.over(w.rowsBetween(-(rows - 1), 0)))
-    return spread.where(F.col(BLOCK) == F.col("_home")).drop("_home")
+    running = w.rowsBetween(_UNBOUNDED, 0)
+    spread = spread.withColumn("_rs", F.sum(F.coalesce(value, F.lit(0))).over(running)).withColumn(
+        "_rc", F.count(value).over(running)
+    )
+    sums = []
+    for n in sorted(set(sizes)):
+        sums.append((F.col("_rs") - F.coalesce(F.lag("_rs", n).over(w), F.lit(0))).alias(f"_s{n}"))
+        sums.append((F.col("_rc") - F.coalesce(F.lag("_rc", n).over(w), F.lit(0))).alias(f"_n{n}"))
+    return spread.select("*", *sums).where(F.col(BLOCK) == F.col("_home")).drop("_home", "_rs", "_rc")
 
 
 def exact_comparison(sum_a: Column, n_a: Column, sum_b: Column, n_b: Column) -> Column:
@@ -118,7 +130,6 @@ def add_moving_averages(
     fast_rows: int = 11,
     slow_rows: int = 41,
     block_rows: int = DEFAULT_BLOCK_ROWS,
-    keep_sums: bool = False,
 ) -> DataFrame:
     """Add ``sma_fast``, ``sma_slow`` and ``cmp`` over trailing row frames of each key.
 
@@ -126,22 +137,16 @@ def add_moving_averages(
     the ``rows - 1`` rows before it; NULL rows take a slot but are not
     averaged. ``cmp`` is the exact sign of fast minus slow. Needs ``_pos``.
     """
-    units = price_units(F.col(price))
-    frames = {
-        "_sf": (fast_rows, F.sum(units)),
-        "_nf": (fast_rows, F.count(units)),
-        "_ss": (slow_rows, F.sum(units)),
-        "_ns": (slow_rows, F.count(units)),
-    }
-    halo = max(fast_rows, slow_rows) - 1
-    out = add_block_frames(df, keys, frames, halo, block_rows)
-    sf, nf, ss, ns = (F.col(c) for c in ("_sf", "_nf", "_ss", "_ns"))
+    out = add_block_sums(df, keys, price_units(F.col(price)), (fast_rows, slow_rows), block_rows)
+    sf, nf = F.col(f"_s{fast_rows}"), F.col(f"_n{fast_rows}")
+    ss, ns = F.col(f"_s{slow_rows}"), F.col(f"_n{slow_rows}")
     out = (
         out.withColumn("sma_fast", mean_of_units(sf, nf))
         .withColumn("sma_slow", mean_of_units(ss, ns))
         .withColumn("cmp", exact_comparison(sf, nf, ss, ns))
     )
-    return out if keep_sums else out.drop("_sf", "_nf", "_ss", "_ns")
+    temp = {f"{p}{n}" for n in (fast_rows, slow_rows) for p in ("_s", "_n")}
+    return out.drop(*temp)
 
 
 def seed_code(cmp: Column) -> Column:

@@ -341,13 +341,8 @@ def intraday_window_sweep(
     hour = F.floor(F.unix_micros("ts") / F.lit(3_600_000_000))
     ticks_in = stage(clean_ticks.select("symbol", "ts", "seq", "price"), "input")
     positioned = stage(ordered.add_position(ticks_in, ["symbol"], ["ts", "seq"], hour), "positioned")
-    units = price_units(F.col("price"))
     sizes = sorted(set(fast_choices) | set(slow_choices))
-    frames = {}
-    for n in sizes:
-        frames[f"_s{n}"] = (n, F.sum(units))
-        frames[f"_n{n}"] = (n, F.count(units))
-    framed = ordered.add_block_frames(positioned, ["symbol"], frames, max(sizes) - 1, block_rows)
+    framed = ordered.add_block_sums(positioned, ["symbol"], price_units(F.col("price")), sizes, block_rows)
     pairs = [(f, s) for f in fast_choices for s in slow_choices]
     seed = F.col(ordered.POS) == 0
     codes = {}

@@ -18,10 +18,10 @@ an equi-join on the symbol or basket keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import nan_to_null, regime_name, trade_message
+from tidemark.functions.columns import nan_to_null, price_units, regime_name, trade_message
 from tidemark.operators import align, indicators, series
 from tidemark.operators import ordered
 from tidemark.operators.indicators import DECISION_COLUMNS, FAST_ROWS, SLOW_ROWS
@@ -30,6 +30,8 @@ from tidemark.sources.bars import bars_in_range
 
 HISTORY_ROWS = 40
 
+_UNBOUNDED = Window.unboundedPreceding
+
 
 def prepared_history(
     clean: DataFrame,
@@ -224,6 +226,42 @@ def signal_report(decisions: DataFrame, instruments: DataFrame) -> DataFrame:
     )
 
 
+def _pair_counts(carried: DataFrame, pairs: list[tuple[int, int]]) -> DataFrame:
+    """One row per symbol and pair with its buys and sells.
+
+    Needs ``p<f>_<s>_before`` and ``p<f>_<s>_after`` codes per pair. The
+    counts are partial aggregates per symbol; the pairs become rows only
+    after the aggregation, so the input is never multiplied by the pairs.
+    """
+    counts = []
+    for f, s in pairs:
+        before, after = F.col(f"p{f}_{s}_before"), F.col(f"p{f}_{s}_after")
+        counts.append(F.count(F.when((before == -1) & (after == 1), 1)).alias(f"b{f}_{s}"))
+        counts.append(F.count(F.when((before == 1) & (after == -1), 1)).alias(f"x{f}_{s}"))
+    per_symbol = carried.groupBy("symbol").agg(*counts)
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(f).alias("fast_rows"),
+                F.lit(s).alias("slow_rows"),
+                F.col(f"b{f}_{s}").alias("buys"),
+                F.col(f"x{f}_{s}").alias("sells"),
+            )
+            for f, s in pairs
+        ]
+    )
+    return per_symbol.select("symbol", F.inline(rows))
+
+
+def _pair_codes(seed: Column, pairs: list[tuple[int, int]]) -> dict[str, Column]:
+    """Regime code per pair from frame sums ``_s<n>`` and counts ``_n<n>``; ``seed`` marks first rows."""
+    codes = {}
+    for f, s in pairs:
+        cmp = ordered.exact_comparison(F.col(f"_s{f}"), F.col(f"_n{f}"), F.col(f"_s{s}"), F.col(f"_n{s}"))
+        codes[f"p{f}_{s}"] = F.when(seed, seed_code(cmp)).otherwise(move_code(cmp))
+    return codes
+
+
 def window_sweep(
     clean: DataFrame,
     fast_choices: tuple[int, ...] = (5, 11, 21),
@@ -233,11 +271,9 @@ def window_sweep(
 
     All frame sums come from one per-symbol sort; the pairs are then exploded
     into rows so one windowed pass over ``(symbol, fast, slow)`` carries every
-    regime.
+    regime. Daily bars per symbol are bounded by the trading days, and the
+    pair keys spread the carry over more tasks than the symbols alone would.
     """
-    from tidemark.functions.columns import price_units
-    from tidemark.operators.ordered import exact_comparison
-
     w = indicators.series_window()
     units = price_units(F.col("close"))
     sums = {}
@@ -256,7 +292,7 @@ def window_sweep(
             F.struct(
                 F.lit(f).alias("fast_rows"),
                 F.lit(s).alias("slow_rows"),
-                exact_comparison(F.col(f"_s{f}"), F.col(f"_n{f}"), F.col(f"_s{s}"), F.col(f"_n{s}")).alias("cmp"),
+                ordered.exact_comparison(F.col(f"_s{f}"), F.col(f"_n{f}"), F.col(f"_s{s}"), F.col(f"_n{s}")).alias("cmp"),
             )
             for f in fast_choices
             for s in slow_choices
@@ -335,8 +371,6 @@ def intraday_window_sweep(
     per-pair counts are partial aggregates per symbol, turned into one row
     per pair at the end.
     """
-    from tidemark.functions.columns import price_units
-
     stage = stage or (lambda d, _name: d)
     hour = F.floor(F.unix_micros("ts") / F.lit(3_600_000_000))
     ticks_in = stage(clean_ticks.select("symbol", "ts", "seq", "price"), "input")
@@ -344,33 +378,12 @@ def intraday_window_sweep(
     sizes = sorted(set(fast_choices) | set(slow_choices))
     framed = ordered.add_block_sums(positioned, ["symbol"], price_units(F.col("price")), sizes, block_rows)
     pairs = [(f, s) for f in fast_choices for s in slow_choices]
-    seed = F.col(ordered.POS) == 0
-    codes = {}
-    for f, s in pairs:
-        cmp = ordered.exact_comparison(F.col(f"_s{f}"), F.col(f"_n{f}"), F.col(f"_s{s}"), F.col(f"_n{s}"))
-        codes[f"p{f}_{s}"] = F.when(seed, seed_code(cmp)).otherwise(move_code(cmp))
+    codes = _pair_codes(F.col(ordered.POS) == 0, pairs)
     # The carry reads its input twice (block summary and join back); store the
     # narrow code columns once rather than recompute the frame sums.
     coded = stage(framed.select("symbol", ordered.POS, ordered.BLOCK, *[c.alias(n) for n, c in codes.items()]), "coded")
     carried = ordered.carry_codes(coded, ["symbol"], {n: F.col(n) for n in codes})
-    counts = []
-    for f, s in pairs:
-        before, after = F.col(f"p{f}_{s}_before"), F.col(f"p{f}_{s}_after")
-        counts.append(F.count(F.when((before == -1) & (after == 1), 1)).alias(f"b{f}_{s}"))
-        counts.append(F.count(F.when((before == 1) & (after == -1), 1)).alias(f"x{f}_{s}"))
-    per_symbol = carried.groupBy("symbol").agg(*counts)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(f).alias("fast_rows"),
-                F.lit(s).alias("slow_rows"),
-                F.col(f"b{f}_{s}").alias("buys"),
-                F.col(f"x{f}_{s}").alias("sells"),
-            )
-            for f, s in pairs
-        ]
-    )
-    return per_symbol.select("symbol", F.inline(rows))
+    return _pair_counts(carried, pairs)
 
 
 def interval_crossover(

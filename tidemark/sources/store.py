@@ -1,13 +1,10 @@
 """Where jobs keep their tables, and the writers and readers for them.
 
-Jobs store their outputs under the cluster's shared checkpoint folder
+A caller names the folder of a run with ``run_dir``; calling a job again with
+the same folder resumes or replaces what that job stored there. Without it,
+the run gets a fresh folder inside the cluster's shared checkpoint folder
 (``spark.checkpoint.dir``), which every executor can reach and which survives
-the loss of any one of them. If the session names none, the warehouse folder
-is used and registered as the checkpoint folder.
-
-Each job run writes into a fresh folder of its own, so a run never deletes
-files it did not make; overwriting inside that folder only replaces what the
-same run wrote a moment before.
+the loss of any one of them.
 """
 
 from __future__ import annotations
@@ -19,19 +16,25 @@ from pyspark.sql import types as T
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set from the warehouse folder only if unset."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    """The session's shared checkpoint folder.
+
+    If none is set, a session on a single machine uses its warehouse folder;
+    on a cluster that folder may be local to one host, so the job stops.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    fallback = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/tidemark-checkpoints"
-    spark.conf.set("spark.checkpoint.dir", fallback)
-    spark.sparkContext.setCheckpointDir(fallback)
-    return fallback
+    master = spark.sparkContext.master
+    if not master.startswith("local") or master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share, or pass run_dir")
+    folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/tidemark-runs"
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder
 
 
-def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A folder for one run of ``job`` that no other run uses."""
-    return f"{shared_dir(spark)}/{job}/run-{uuid.uuid4().hex}"
+def new_run_dir(spark: SparkSession, job: str, run_dir: str | None = None) -> str:
+    """``run_dir`` if the caller named one, else a folder for one run of ``job`` that no other run uses."""
+    return run_dir.rstrip("/") if run_dir else f"{shared_dir(spark)}/{job}/run-{uuid.uuid4().hex}"
 
 
 def write_table(

@@ -256,8 +256,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 3, epochs: int = 2, ra
         chosen = np.concatenate([best, best[toxic[owner[best]] == 1], rng.choice(clean, min(len(clean), len(best)), replace=False)])
         for _ in range(epochs):
             for at in np.array_split(rng.permutation(chosen), max(1, len(chosen) // 256)):
-                used, local = np.unique(np.append(every[at], len(inputs) - 1), return_inverse=True)
-                some, local = inputs[used], local[:-1].reshape(len(at), WINDOW)
+                some, local = _used(inputs, every[at])
                 logit, held = model.network.forward(some, local, keep=True)
                 error = (_sigmoid(logit) - toxic[owner[at]]) / len(at)
                 grads = model.network.gradients(some, local, error.astype(np.float32), held)
@@ -266,13 +265,20 @@ def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 3, epochs: int = 2, ra
                     m, v = moments[k] = [0.9 * moments[k][0] + 0.1 * g, 0.99 * moments[k][1] + 0.01 * g**2]
                     change = rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-6)
                     model.network.weights[k] = (model.network.weights[k] - change).astype(np.float32)
-        strength = np.concatenate([model.network.forward(inputs, every[at : at + BATCH])[0] for at in range(0, len(every), BATCH)])
+        parts = [_used(inputs, every[at : at + BATCH]) for at in range(0, len(every), BATCH)]
+        strength = np.concatenate([model.network.forward(*part)[0] for part in parts])
     top = np.full(len(toxic), -np.inf)
     np.maximum.at(top, owner, strength)
     model.scale = _calibrated(top[np.isfinite(top)], toxic[np.isfinite(top)])
     return model
 
 
+def _used(inputs: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Only the inputs that some windows hold, with the last one for padding, and the windows in their numbers."""
+    used, local = np.unique(np.append(seen, len(inputs) - 1), return_inverse=True)
+    return inputs[used], local[:-1].reshape(seen.shape)
+
+
 def _calibrated(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     """Offset and slope of a logistic regression with a light pull towards (0, 1), by Newton steps."""
     z, w = np.stack([np.ones(len(x)), x], axis=1), np.array([0.0, 1.0])

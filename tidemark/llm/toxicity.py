@@ -26,13 +26,19 @@ MAX_CHARS = 20_000
 WINDOW = 24
 STRIDE = 12
 HIDDEN = 8
-BUCKETS = 1 << 16
-GRAMS = (3, 4, 5)
+BUCKETS = 1 << 20
+GRAMS = (3, 5, 8)
 #: Texts that an unseen word or n-gram counts as, shared out like the classes.
 PRIOR = 10.0
 BATCH = 8192
+#: Windows in a training step, and the least steps between two choices of windows.
+STEP_WINDOWS = 256
+MIN_STEPS = 80
 SEED = 11
 
+#: Bits of a 64-bit hash that are dropped to number a bucket.
+_TO_BUCKET = np.uint64(65 - BUCKETS.bit_length())
+
 
 # ---------------------------------------------------------------- inputs
 
@@ -63,7 +69,7 @@ class Vocabulary:
     def __init__(self, part: text.Words):
         _, first, self.number = np.unique(part.keys(), return_index=True, return_inverse=True)
         start, size = part.start[first], part.end[first] - part.start[first]
-        self.word_bucket = (text.word_keys(part.data, start, start + size) >> np.uint64(48)).astype(np.int64)
+        self.word_bucket = (text.word_keys(part.data, start, start + size) >> _TO_BUCKET).astype(np.int64)
         # Each word with a mark before and after it, one after the other.
         stop = np.cumsum(size + 2)
         begin = stop - size - 2
@@ -80,7 +86,7 @@ class Vocabulary:
             run = run[:-1] * np.uint64(0x100000001B3) ^ letters[n - 1 :]
             if n in GRAMS:
                 own = np.flatnonzero(word[: len(run)] == word[n - 1 :])
-                buckets.append((run[own] * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(48)).astype(np.int64))
+                buckets.append((run[own] * np.uint64(0x9E3779B97F4A7C15) >> _TO_BUCKET).astype(np.int64))
                 owners.append(own)
         at = np.concatenate(owners) if owners else np.zeros(0, np.int64)
         order = np.argsort(at, kind="stable")
@@ -254,8 +260,9 @@ def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 3, epochs: int = 2, ra
         best = order[np.unique(owner[order], return_index=True)[1]]
         clean = np.flatnonzero(toxic[owner] == 0)
         chosen = np.concatenate([best, best[toxic[owner[best]] == 1], rng.choice(clean, min(len(clean), len(best)), replace=False)])
-        for _ in range(epochs):
-            for at in np.array_split(rng.permutation(chosen), max(1, len(chosen) // 256)):
+        parts = max(1, len(chosen) // STEP_WINDOWS)
+        for _ in range(max(epochs, -(-MIN_STEPS // parts))):
+            for at in np.array_split(rng.permutation(chosen), parts):
                 some, local = _used(inputs, every[at])
                 logit, held = model.network.forward(some, local, keep=True)
                 error = (_sigmoid(logit) - toxic[owner[at]]) / len(at)

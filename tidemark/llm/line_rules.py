@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 #: White space that parts words, as trimmed characters and as a pattern.
 SPACE = " \t\n\x0b\f\r"
 SPACES = r"[\x20\x09-\x0D]+"
-SYMBOLS = "#*$%&|<>"
+SYMBOLS = r"[#*$%&|<>]"
 
 MIN_WORDS = 50
 #: Percent of words in repeated three-word windows beyond which a text fails.
@@ -27,9 +27,10 @@ MAX_LOST = 0.5
 
 #: Characters of markup and shouting per word beyond which a line fails.
 MAX_MARKS = 0.5
-MARKS = SYMBOLS + "!{}[]\\^~=_"
-#: A line with this many bars or arrows between words is a navigation bar.
-NAVIGATION = r"(?:\S\s+(?:[|>»›•·]|::)\s+.*){3}"
+MARKS = r"[#*$%&|<>!{}\[\]\\^~=_]"
+#: A bar or arrow between words, and how many of them make a line a navigation bar.
+NAVIGATION = r"\s(?:[|>»›•·]|::)\s"
+MIN_BARS = 3
 BOILERPLATE = (
     r"(?i)\b(?:accept (?:all )?cookies|cookie policy|privacy policy|terms of (?:use|service)|enable javascript"
     r"|all rights reserved|click here to|sign up for our|subscribe to our|skip to (?:main )?content|lorem ipsum)\b"
@@ -45,14 +46,16 @@ def _n_words(column: Column) -> Column:
     return F.size(_words(column)).cast("bigint")
 
 
-def _count_of(column: Column, characters: str) -> Column:
-    return (F.char_length(column) - F.char_length(F.translate(column, characters, ""))).cast("bigint")
+def _count_of(column: Column, pattern: str) -> Column:
+    """How often ``pattern`` occurs."""
+    return (F.size(F.split(column, pattern)) - 1).cast("bigint")
 
 
 def line_fails(line: Column, max_marks: float = MAX_MARKS) -> Column:
-    """Whether a line with words is markup, navigation or boilerplate."""
+    """Whether a line is markup, navigation or boilerplate; lines without words never are."""
+    marks = _count_of(line, MARKS)
     return (
-        (_count_of(line, MARKS) > max_marks * _n_words(line)) | line.rlike(NAVIGATION) | line.rlike(BOILERPLATE)
+        ((marks > 0) & (marks > max_marks * _n_words(line))) | (_count_of(line, NAVIGATION) >= MIN_BARS) | line.rlike(BOILERPLATE)
     )
 
 
@@ -86,37 +89,37 @@ def judged(docs: DataFrame, text_col: str = "text", max_lost: float = MAX_LOST)
     rows = rows.select("row", "text", _words(F.col("text")).alias("words"), F.split("text", "\n").alias("lines"))
     rows = rows.select(
         "*",
+        F.transform("lines", lambda x: F.struct(x.alias("line"), line_fails(x).alias("fails"))).alias("told"),
         F.filter("lines", lambda x: F.btrim(x, F.lit(SPACE)) != "").alias("full_lines"),
         F.when(
             F.size("words") > 3,
-            F.transform(F.sequence(F.lit(0), F.size("words") - 3), lambda i: F.xxhash64(F.get("words", i), F.get("words", i + 1), F.get("words", i + 2))),
+            F.slice(F.transform("words", lambda x, i: F.xxhash64(x, F.get("words", i + 1), F.get("words", i + 2))), F.lit(1), F.size("words") - 2),
         ).alias("grams"),
     )
     rows = rows.select(
         "row",
-        "lines",
-        "full_lines",
         "words",
         "grams",
+        "told",
+        "full_lines",
         F.size("words").cast("bigint").alias("n_words"),
-        F.aggregate("words", F.lit(0).cast("bigint"), lambda n, w: n + F.char_length(w)).alias("word_chars"),
+        F.char_length(F.array_join("words", "")).cast("bigint").alias("word_chars"),
         _count_of(F.col("text"), SYMBOLS).alias("n_symbols"),
-        (F.size("full_lines") - F.size(F.array_distinct("full_lines"))).cast("bigint").alias("n_dup_lines"),
         F.when(
             F.size(F.array_distinct("grams")) < F.size("grams"),
             F.array_sort(F.transform("grams", lambda x, i: F.struct(x.alias("gram"), i.alias("place")))),
         ).alias("ordered"),
     )
-    rows = rows.select("*", _repeat_words(F.col("words"), F.col("grams"), F.col("ordered")).alias("n_repeat_words"))
     rows = rows.select(
         "*",
-        ((F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))).alias("base_failed"),
-        F.filter("full_lines", lambda x: line_fails(x)).alias("failed"),
+        (F.size("full_lines") - F.size(F.array_distinct("full_lines"))).cast("bigint").alias("n_dup_lines"),
+        _repeat_words(F.col("words"), F.col("grams"), F.col("ordered")).alias("n_repeat_words"),
+        F.aggregate(F.filter("told", lambda x: x["fails"]), F.lit(0).cast("bigint"), lambda n, x: n + _n_words(x["line"])).alias("n_lost"),
+        F.array_join(F.transform(F.filter("told", lambda x: ~x["fails"]), lambda x: x["line"]), "\n").alias("cleaned"),
     )
-    lost = F.aggregate("failed", F.lit(0).cast("bigint"), lambda n, x: n + _n_words(x))
-    rows = rows.select("*", lost.alias("n_lost"))
-    cleaned = F.when(F.size("failed") == 0, F.array_join("lines", "\n")).otherwise(
-        F.array_join(F.filter("lines", lambda x: ~F.array_contains("failed", x)), "\n")
+    rows = rows.select(
+        "*",
+        ((F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))).alias("base_failed"),
     )
     return rows.select(
         "row",
@@ -128,12 +131,13 @@ def judged(docs: DataFrame, text_col: str = "text", max_lost: float = MAX_LOST)
         "n_lost",
         "base_failed",
         (~F.col("base_failed") & (F.col("n_lost") <= max_lost * F.col("n_words"))).alias("kept"),
-        cleaned.alias("cleaned"),
+        "cleaned",
     )
 
 
 def clean(docs: DataFrame, text_col: str = "text", chars_col: str = "n_chars") -> DataFrame:
     """The documents that are kept, without their failing lines; a column ``chars_col`` follows the text."""
-    kept = judged(docs, text_col).where("kept")
     new = {text_col: F.col("cleaned").alias(text_col), chars_col: F.char_length("cleaned").cast("bigint").alias(chars_col)}
-    return kept.select(*[new.get(c, F.col(f"row.`{c}`").alias(c)) for c in docs.columns])
+    whole = F.struct(*[new.get(c, F.col(f"row.`{c}`").alias(c)) for c in docs.columns])
+    # A plain filter would be moved below the steps above and repeat them all inside itself.
+    return judged(docs, text_col).select(F.inline(F.when(F.col("kept"), F.array(whole))))

@@ -43,15 +43,17 @@ def bar_revisions(raw: DataFrame) -> DataFrame:
     equal fetch times go to the greater close, NULL lowest.
     """
     close = nan_to_null("close")
-    order = F.struct("fetched_at", close.isNotNull(), close)
+    # The greatest struct at both ends: NULL sorts lowest, so ties go to the greater close.
+    latest = F.struct(F.col("fetched_at").alias("f"), close.alias("c"))
+    earliest = F.struct((-F.unix_micros("fetched_at")).alias("back"), close.alias("c"), F.col("fetched_at").alias("f"))
     return (
         raw.where(F.col("symbol").isNotNull() & F.col("bar_date").isNotNull())
         .groupBy("symbol", "bar_date")
         .agg(
             F.count_distinct(close).alias("_nn"),
             F.max(close.isNull().cast("int")).alias("_null"),
-            F.min(F.struct(order.alias("o"), close.alias("c"), F.col("fetched_at").alias("f"))).alias("_first"),
-            F.max(F.struct(order.alias("o"), close.alias("c"), F.col("fetched_at").alias("f"))).alias("_last"),
+            F.max(earliest).alias("_first"),
+            F.max(latest).alias("_last"),
         )
         .withColumn("versions", (F.col("_nn") + F.col("_null")).cast("long"))
         .where(F.col("versions") >= 2)

@@ -9,6 +9,8 @@ Defaults of the date parameters are those of the bundled sample tables.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -174,7 +176,7 @@ def calendar_align(
 ) -> DataFrame:
     history = _history_bars(spark, tables_dir, start, cutoff)
     spine = align.calendar_spine(history, tables.read_instruments(spark, tables_dir), start)
-    return align.calendar_align(_clean_closes(spark, tables_dir), spine)
+    return align.calendar_align(history, spine)
 
 
 def forward_fill(spark: SparkSession, tables_dir: str, limit: int | None = 1) -> DataFrame:
@@ -491,20 +493,24 @@ def daily_incremental_crossover(
     start: str = HISTORY_START,
     cutoff: str = HISTORY_CUTOFF,
     end: str = LIVE_END,
+    run_dir: str | None = None,
 ) -> DataFrame:
-    """The live phase run one day at a time from a stored state log; equals the crossover job."""
+    """The live phase run one day at a time from a stored state log; equals the crossover job.
+
+    A later call with the same ``run_dir`` goes on after the last logged day.
+    """
     from tidemark.plans import incremental
     from tidemark.streaming.jobs import history_state
 
-    run = store.new_run_dir(spark, "daily_incremental_crossover")
+    run = store.new_run_dir(spark, "daily_incremental_crossover", run_dir)
     clean, instruments = _job_inputs(spark, tables_dir)
     history = xo.prepared_history(clean, instruments, start, cutoff)
-    state = store.write_and_reread(spark, history_state(history), run + "/history_state")
+    state = store.store_once(spark, history_state(history), run + "/history_state")
     # Partitioned by day so that each day's step reads only its own bars.
     kept = store.write_and_reread(
         spark,
         xo.kept_live_bars(_live(spark, tables_dir), instruments, cutoff, end),
-        run + "/kept",
+        f"{run}/kept-{uuid.uuid4().hex}",
         partition_by=("bar_date",),
     )
     incremental.run_days(spark, kept, state, run + "/log", cutoff)

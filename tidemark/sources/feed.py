@@ -26,10 +26,17 @@ def _with_fields(payloads: DataFrame) -> DataFrame:
 
     The JSON is parsed once into a VARIANT column and each field extracted
     once in its own projection; the optimizer does not inline an expensive
-    expression that later steps reference several times, so every payload is
-    parsed a single time.
+    expression that later steps reference several times.
+
+    The parser stops after a first complete value and ignores what follows, so
+    the text is parsed as an object's field and as an array's element: only
+    text that is one value as a whole is valid in both places.
     """
-    parsed = payloads.withColumn("_v", F.try_parse_json("payload"))
+    parsed = payloads.select(
+        "*",
+        F.try_variant_get(F.try_parse_json(F.concat(F.lit('{"v":'), "payload", F.lit("}"))), "$.v", "variant").alias("_v"),
+        F.schema_of_variant(F.try_parse_json(F.concat(F.lit("["), "payload", F.lit("]")))).alias("_at"),
+    )
     fields = parsed.select(
         "*",
         F.schema_of_variant("_v").alias("_vt"),
@@ -52,9 +59,7 @@ def _with_fields(payloads: DataFrame) -> DataFrame:
     is_numeric_text = (ct == "STRING") & (F.col("_c").rlike(_DECIMAL_TEXT) | (F.col("_c") == "NaN"))
     flagged = typed.select(
         "*",
-        (
-            F.col("_vt").startswith("OBJECT") & F.rtrim("payload").endswith("}")
-        ).alias("_is_object"),
+        (F.col("_vt").startswith("OBJECT") & F.col("_at").startswith("ARRAY<OBJECT")).alias("_is_object"),
         (F.col("_st") == "STRING").alias("_sym_is_string"),
         F.regexp_replace("_s", _EDGE_SPACE, "").alias("_sym_trim"),
         F.when(
@@ -64,7 +69,7 @@ def _with_fields(payloads: DataFrame) -> DataFrame:
         (ct.isNull() | (ct == "VOID") | is_number | is_numeric_text).alias("_close_ok"),
         F.when(is_number | is_numeric_text, nan_to_null("_cd")).alias("_close"),
     )
-    return flagged.drop("_vt", "_st", "_dt", "_d", "_ct", "_c", "_cd")
+    return flagged.drop("_vt", "_at", "_st", "_dt", "_d", "_ct", "_c", "_cd")
 
 
 def decode_payloads(payloads: DataFrame) -> DataFrame:
@@ -156,14 +161,18 @@ def latest_live_bars(accepted: DataFrame) -> DataFrame:
 
 
 def feed_corrections(accepted: DataFrame) -> DataFrame:
-    """Live bars delivered with at least two distinct closes, with first and final value."""
+    """Live bars delivered with at least two distinct closes, with first and final value.
+
+    Of several deliveries at the first or at the last time, the greater id counts.
+    """
     order = F.struct("received_at", "payload_id")
+    earliest = F.struct(-F.unix_micros("received_at"), "payload_id")
     return (
         accepted.groupBy("symbol", "bar_date")
         .agg(
             F.count_distinct(F.col("close")).alias("nn"),
             F.max(F.col("close").isNull().cast("int")).alias("has_null"),
-            F.min_by("close", order).alias("first_close"),
+            F.max_by("close", earliest).alias("first_close"),
             F.max_by("close", order).alias("last_close"),
         )
         .withColumn("versions", (F.col("nn") + F.col("has_null")).cast("long"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -74,6 +75,32 @@ def write_and_reread(
     return read_table(spark, path).select(*cols)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a table at ``path``; any error but a missing path is raised."""
+    try:
+        spark.read.schema("any string").parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
+
+
+def store_once(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """The table that an earlier call stored under ``path``, else ``df``, stored now.
+
+    A table counts as stored once its name is in the list ``stored`` beside
+    it, so one that was cut short by a stop is never read.
+    """
+    done = f"{path}/stored"
+    found = spark.read.schema("name string").parquet(done).first() if exists(spark, done) else None
+    name = found[0] if found else f"rows-{uuid.uuid4().hex}"
+    if not found:
+        write_table(df, f"{path}/{name}")
+        write_table(spark.createDataFrame([(name,)], "name string").coalesce(1), done, mode="append")
+    return read_table(spark, f"{path}/{name}").select(*df.columns)
+
+
 def stager(spark: SparkSession, run_dir: str):
     """A ``stage(df, name)`` callable storing intermediate results under ``run_dir``."""
 

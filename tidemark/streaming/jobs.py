@@ -241,7 +241,8 @@ def fresh_unique_ticks(spark: SparkSession, batch: DataFrame, path: str) -> Data
 
 
 def append_ticks(ticks: DataFrame, path: str) -> None:
-    ticks.select(*[f.name for f in UNIQUE_TICK_SCHEMA.fields]).write.mode("append").partitionBy(
+    # Rows of a partition meet first, so each partition gets one file per batch.
+    ticks.select(*[f.name for f in UNIQUE_TICK_SCHEMA.fields]).repartition(*KEY_PARTITIONS).write.mode("append").partitionBy(
         *KEY_PARTITIONS
     ).parquet(path)
 
@@ -283,21 +284,28 @@ def daily_close_writer(spark: SparkSession, ticks_path: str, updates_path: str):
 
 
 def daily_closes(updates: DataFrame) -> DataFrame:
-    """The daily bars from the partials log: one partial per (symbol, day, batch), then combined."""
-    once = updates.groupBy("symbol", "bar_date", "batch_id").agg(
-        F.first("last").alias("last"), F.first("ticks").alias("ticks")
-    )
+    """The daily bars from the partials log: one partial per (symbol, day, batch), then combined.
+
+    A retry after a half-stored batch finds fewer fresh ticks and logs a
+    smaller partial, so the one with the most ticks counts.
+    """
+    most = updates.groupBy("symbol", "bar_date", "batch_id").agg(F.max(F.struct("ticks", "last")).alias("most"))
+    once = most.select("symbol", "bar_date", "most.*")
     return once.groupBy("symbol", "bar_date").agg(
         F.max("last").alias("last"), F.sum("ticks").alias("ticks")
     ).select("symbol", "bar_date", F.col("last.price").alias("close"), "ticks")
 
 
 def init_table(spark: SparkSession, schema: T.StructType, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Create an empty table so the first batch has something to read."""
-    store.write_table(spark.createDataFrame([], schema), path, partition_by)
+    """Create an empty table, unless there is one, so the first batch has something to read."""
+    if not store.exists(spark, path):
+        store.write_table(spark.createDataFrame([], schema), path, partition_by)
 
 
 # ---------------------------------------------------------------- jobs over a folder of tables
+#
+# With ``run_dir``, a later call resumes from that folder's checkpoint: it takes
+# only what has landed since, and returns the whole stored result.
 
 
 def _source(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -307,11 +315,11 @@ def _source(spark: SparkSession, tables_dir: str, name: str, max_files: int | No
 def _history(spark: SparkSession, tables_dir: str, start: str, cutoff: str, run: str) -> DataFrame:
     clean = vendor.clean_closes(tables.read_daily_bars(spark, tables_dir))
     hist = xo.prepared_history(clean, tables.read_instruments(spark, tables_dir), start, cutoff)
-    return store.write_and_reread(spark, history_state(hist), run + "/history_state")
+    return store.store_once(spark, history_state(hist), run + "/history_state")
 
 
-def feed_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = store.new_run_dir(spark, "feed_stream_ingest")
+def feed_stream_ingest(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    run = store.new_run_dir(spark, "feed_stream_ingest", run_dir)
     acc, rej = run_feed_stream_ingest(spark, _source(spark, tables_dir, "feed_payloads"), run)
     accepted = spark.read.parquet(acc).select(
         "payload_id", "received_at", "symbol", "bar_date", "close", F.lit(None).cast("string").alias("reject_reason")
@@ -327,8 +335,8 @@ def feed_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accepted.unionByName(rejected)
 
 
-def stream_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = store.new_run_dir(spark, "stream_bars")
+def stream_bars(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    run = store.new_run_dir(spark, "stream_bars", run_dir)
     events = live_events(accepted_stream(_source(spark, tables_dir, "feed_payloads")), None)
     drain_to_table(taken_bars(events), run + "/bars", run + "/_checkpoint")
     return spark.read.parquet(run + "/bars")
@@ -341,27 +349,42 @@ def _crossover_events(spark, tables_dir, start, cutoff, end, run) -> DataFrame:
 
 
 def stream_crossover(
-    spark: SparkSession, tables_dir: str, start: str = "2023-10-01", cutoff: str = "2023-12-31", end: str = "2025-08-22"
+    spark: SparkSession,
+    tables_dir: str,
+    start: str = "2023-10-01",
+    cutoff: str = "2023-12-31",
+    end: str = "2025-08-22",
+    run_dir: str | None = None,
 ) -> DataFrame:
-    run = store.new_run_dir(spark, "stream_crossover")
+    run = store.new_run_dir(spark, "stream_crossover", run_dir)
     events = _crossover_events(spark, tables_dir, start, cutoff, end, run)
     drain_to_table(decisions(events), run + "/signals", run + "/_checkpoint")
     return spark.read.parquet(run + "/signals").select(*DECISION_COLUMNS)
 
 
 def stream_sma(
-    spark: SparkSession, tables_dir: str, start: str = "2023-10-01", cutoff: str = "2023-12-31", end: str = "2025-08-22"
+    spark: SparkSession,
+    tables_dir: str,
+    start: str = "2023-10-01",
+    cutoff: str = "2023-12-31",
+    end: str = "2025-08-22",
+    run_dir: str | None = None,
 ) -> DataFrame:
-    run = store.new_run_dir(spark, "stream_sma")
+    run = store.new_run_dir(spark, "stream_sma", run_dir)
     events = _crossover_events(spark, tables_dir, start, cutoff, end, run)
     drain_to_table(decisions(events).select(*DECISION_COLUMNS[:6]), run + "/indicators", run + "/_checkpoint")
     return spark.read.parquet(run + "/indicators").select(*DECISION_COLUMNS[:6])
 
 
 def stream_trade_alerts(
-    spark: SparkSession, tables_dir: str, start: str = "2023-10-01", cutoff: str = "2023-12-31", end: str = "2025-08-22"
+    spark: SparkSession,
+    tables_dir: str,
+    start: str = "2023-10-01",
+    cutoff: str = "2023-12-31",
+    end: str = "2025-08-22",
+    run_dir: str | None = None,
 ) -> DataFrame:
-    run = store.new_run_dir(spark, "stream_trade_alerts")
+    run = store.new_run_dir(spark, "stream_trade_alerts", run_dir)
     events = _crossover_events(spark, tables_dir, start, cutoff, end, run)
     alerts = decisions(events).where(F.col("action").isin("buy", "sell")).select(
         "symbol", "bar_date", trade_message("action", "bar_date", "symbol").alias("message")
@@ -371,9 +394,14 @@ def stream_trade_alerts(
 
 
 def stream_late_quarantine(
-    spark: SparkSession, tables_dir: str, start: str = "2023-10-01", cutoff: str = "2023-12-31", end: str = "2025-08-22"
+    spark: SparkSession,
+    tables_dir: str,
+    start: str = "2023-10-01",
+    cutoff: str = "2023-12-31",
+    end: str = "2025-08-22",
+    run_dir: str | None = None,
 ) -> DataFrame:
-    run = store.new_run_dir(spark, "stream_late_quarantine")
+    run = store.new_run_dir(spark, "stream_late_quarantine", run_dir)
     events = _crossover_events(spark, tables_dir, start, cutoff, end, run)
     drain_to_table(late_rows(events), run + "/late", run + "/_checkpoint")
     return spark.read.parquet(run + "/late").select(
@@ -381,23 +409,23 @@ def stream_late_quarantine(
     )
 
 
-def stream_intraday_crossover(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = store.new_run_dir(spark, "stream_intraday_crossover")
+def stream_intraday_crossover(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    run = store.new_run_dir(spark, "stream_intraday_crossover", run_dir)
     events = tick_events(_source(spark, tables_dir, "quote_ticks"))
     drain_to_table(tick_decisions(events), run + "/signals", run + "/_checkpoint")
     return spark.read.parquet(run + "/signals").select(*xo.INTRADAY_COLUMNS)
 
 
-def stream_tick_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = store.new_run_dir(spark, "stream_tick_dedup")
+def stream_tick_dedup(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    run = store.new_run_dir(spark, "stream_tick_dedup", run_dir)
     path = run + "/ticks"
     init_table(spark, UNIQUE_TICK_SCHEMA, path, KEY_PARTITIONS)
     drain_with(_source(spark, tables_dir, "quote_ticks"), unique_tick_writer(spark, path), run + "/_checkpoint")
     return spark.read.schema(UNIQUE_TICK_SCHEMA).parquet(path).select(*TICK_COLUMNS)
 
 
-def stream_daily_close(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = store.new_run_dir(spark, "stream_daily_close")
+def stream_daily_close(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    run = store.new_run_dir(spark, "stream_daily_close", run_dir)
     init_table(spark, UNIQUE_TICK_SCHEMA, run + "/ticks", KEY_PARTITIONS)
     handler = daily_close_writer(spark, run + "/ticks", run + "/updates")
     drain_with(_source(spark, tables_dir, "quote_ticks"), handler, run + "/_checkpoint")
@@ -405,17 +433,22 @@ def stream_daily_close(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_basket_crossover(
-    spark: SparkSession, tables_dir: str, start: str = "2023-10-01", cutoff: str = "2023-12-31", end: str = "2025-08-22"
+    spark: SparkSession,
+    tables_dir: str,
+    start: str = "2023-10-01",
+    cutoff: str = "2023-12-31",
+    end: str = "2025-08-22",
+    run_dir: str | None = None,
 ) -> DataFrame:
     """Streaming crossover deciding a live day only once every basket member has a close."""
     from tidemark.operators import align
     from tidemark.streaming import baskets
 
-    run = store.new_run_dir(spark, "stream_basket_crossover")
-    members = store.write_and_reread(
+    run = store.new_run_dir(spark, "stream_basket_crossover", run_dir)
+    members = store.store_once(
         spark, align.basket_members(tables.read_instruments(spark, tables_dir)), run + "/members"
     )
-    history = store.write_and_reread(
+    history = store.store_once(
         spark, baskets.basket_history(_history(spark, tables_dir, start, cutoff, run), members), run + "/baskets"
     )
     live = live_window(accepted_stream(_source(spark, tables_dir, "feed_payloads")), cutoff, end)

@@ -69,7 +69,7 @@ class Vocabulary:
     def __init__(self, part: text.Words):
         _, first, self.number = np.unique(part.keys(), return_index=True, return_inverse=True)
         start, size = part.start[first], part.end[first] - part.start[first]
-        self.word_bucket = (text.word_keys(part.data, start, start + size) >> _TO_BUCKET).astype(np.int64)
+        self.word_bucket = (text.word_keys(part.data, start, start + size) >> _TO_BUCKET).astype(np.int32)
         # Each word with a mark before and after it, one after the other.
         stop = np.cumsum(size + 2)
         begin = stop - size - 2
@@ -86,11 +86,11 @@ class Vocabulary:
             run = run[:-1] * np.uint64(0x100000001B3) ^ letters[n - 1 :]
             if n in GRAMS:
                 own = np.flatnonzero(word[: len(run)] == word[n - 1 :])
-                buckets.append((run[own] * np.uint64(0x9E3779B97F4A7C15) >> _TO_BUCKET).astype(np.int64))
+                buckets.append((run[own] * np.uint64(0x9E3779B97F4A7C15) >> _TO_BUCKET).astype(np.int32))
                 owners.append(own)
         at = np.concatenate(owners) if owners else np.zeros(0, np.int64)
         order = np.argsort(at, kind="stable")
-        self.gram_bucket = (np.concatenate(buckets) if buckets else at)[order]
+        self.gram_bucket = (np.concatenate(buckets) if buckets else at.astype(np.int32))[order]
         #: The first n-gram of each word; every word has one, as its marks make it three bytes or more.
         self.gram_first = np.searchsorted(at[order], begin)
         self.size = size

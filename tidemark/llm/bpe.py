@@ -9,6 +9,7 @@ those on the right. The result is the same as encoding the text in one go.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 from functools import cached_property, lru_cache
@@ -132,6 +133,8 @@ class Codec:
 @lru_cache(4)
 def codec(path: str) -> Codec:
     """The tokenizer of a file, loaded once in each worker."""
+    # Tasks already share out the cores; threads within a task only add to the work.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Codec(path)
 
 

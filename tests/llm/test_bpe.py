@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 from tidemark.llm import bpe
 
 FILES = {n: os.path.join(os.environ["TOKENIZER_DIR"], n) for n in ("byte_bpe_50k.json", "word_bpe_49k.json")}
-ODD = ["", " ", "  ", "a", " a  b", "a \n b", "a\n \nb", "x  <|endoftext|> y", "it's  'quoted'!  ", "\t\ttab\r\n", "naïve ÇA Σ İ 漢字 🙂🙂", "a  b", "\x00 \x1c \x85 z", "é é ́x", "9 99 999,999"]
+ODD = ["", " ", "  ", "a", " a  b", "a \n b", "a\n \nb", "x  <|endoftext|> y", "it's  'quoted'!  ", "\t\ttab\r\n", "naïve ÇA Σ İ 漢字 🙂🙂", "a  b", "\x00 \x1c \x85 z", "é é ́x", "9 99 999,999", "a. b, it's, x', q.. é, ,a", "<|endoftext|>a, b,<|endoftext|>"]
 
 
 def made_up(seed, n=60):

@@ -14,6 +14,7 @@ import re
 from collections.abc import Iterator
 from functools import cached_property, lru_cache
 from hashlib import sha256
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,8 @@ REMEMBERED = 1_000_000
 
 #: White space around a single space: the only place where parting before a space changes the tokens.
 _WIDE_SPACE = re.compile(r"\s (?:\s|\Z)")
+#: A comma or full stop after a letter at the end of a piece, which is always a token of its own.
+_STOPS = {f"{letter}{stop}" for letter in ascii_letters for stop in ",."}
 
 
 class Codec:
@@ -47,6 +50,7 @@ class Codec:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         #: Whether white space has tokens; if not, it only parts words.
         self.spaces = bool(self.whole(" "))
+        self.stops = {x: self.whole(x) for x in ",."}
         self.first: dict[str, bytes] = {}
         self.rest: dict[str, bytes] = {}
 
@@ -76,10 +80,13 @@ class Codec:
         ]
 
     def _learn(self, known: dict[str, bytes], pieces: set[str], before: str) -> None:
-        new = list(pieces - known.keys())
+        unknown = pieces - known.keys()
+        stopped = [x for x in unknown if x[-2:] in _STOPS]
+        new = list(unknown.difference(stopped).union({x[:-1] for x in stopped} - known.keys()))
         for at in range(0, len(new), 10_000):
             some = new[at : at + 10_000]
             known.update(zip(some, self._packed([before + x for x in some]), strict=True))
+        known.update((x, known[x[:-1]] + self.stops[x[-1]]) for x in stopped)
 
     def ids(self, tokens: bytes) -> np.ndarray:
         return np.frombuffer(tokens, self.dtype)

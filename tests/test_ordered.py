@@ -81,3 +81,16 @@ def test_window_sweep_matches_one_pair_at_a_time(spark, block_rows):
             want.setdefault(("ONE", fast, slow), (0, 0))
     assert got == want
     assert sum(b + s for b, s in got.values()) > 0
+
+
+def test_high_prices_do_not_overflow_the_totals(spark):
+    """Made-up ticks: 200,000 of one symbol, at 130 million and one more by turns."""
+    ticks = spark.range(200_000).select(
+        F.lit("YEN").alias("symbol"),
+        F.col("id").alias(ordered.POS),
+        (F.lit(130_000_000_000_000) + F.col("id") % 2 * 1_000_000).alias("units"),
+    )
+    last = ordered.add_block_sums(ticks, ["symbol"], F.col("units"), (11, 41)).where(F.col(ordered.POS) == 199_999).first()
+    assert (last["_n11"], last["_n41"]) == (11, 41)
+    assert last["_s11"] == 11 * 130_000_000_000_000 + 6 * 1_000_000
+    assert last["_s41"] == 41 * 130_000_000_000_000 + 21 * 1_000_000

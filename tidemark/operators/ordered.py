@@ -33,8 +33,8 @@ from pyspark.sql import functions as F
 from tidemark.functions.columns import PRICE_SCALE, price_units
 
 # Rows per block of the trailing-frame and regime passes. A block is sorted in
-# one task; a million rows of a few columns sorts comfortably in executor memory.
-DEFAULT_BLOCK_ROWS = 1 << 20
+# one task; small blocks spread a busy symbol and keep running totals small.
+DEFAULT_BLOCK_ROWS = 1 << 17
 
 POS = "_pos"
 BLOCK = "_blk"
@@ -81,7 +81,9 @@ def add_block_sums(
     and ``_n<n>`` (their count). Each is a running total minus the same total
     ``n`` rows back, so a row costs the same whatever ``n`` is; a sliding
     frame would re-add all ``n`` rows for every row. ``value`` must be an
-    integral column so the differences are exact. Needs ``_pos``; adds
+    integral column so the differences are exact. Totals count from the
+    block's first value, so they stay small however high the values are.
+    Needs ``_pos``; adds
     ``_blk``. Halo copies are removed before returning, so there is one row
     per input row.
     """
@@ -96,14 +98,17 @@ def add_block_sums(
     spread = df.withColumn("_home", home).withColumn(BLOCK, F.explode(targets))
     w = Window.partitionBy(*keys, BLOCK).orderBy(POS)
     running = w.rowsBetween(_UNBOUNDED, 0)
-    spread = spread.withColumn("_rs", F.sum(F.coalesce(value, F.lit(0))).over(running)).withColumn(
+    spread = spread.withColumn("_base", F.first(value, ignorenulls=True).over(running))
+    spread = spread.withColumn("_rs", F.sum(F.coalesce(value - F.col("_base"), F.lit(0))).over(running)).withColumn(
         "_rc", F.count(value).over(running)
     )
     sums = []
     for n in sorted(set(sizes)):
-        sums.append((F.col("_rs") - F.coalesce(F.lag("_rs", n).over(w), F.lit(0))).alias(f"_s{n}"))
-        sums.append((F.col("_rc") - F.coalesce(F.lag("_rc", n).over(w), F.lit(0))).alias(f"_n{n}"))
-    return spread.select("*", *sums).where(F.col(BLOCK) == F.col("_home")).drop("_home", "_rs", "_rc")
+        above = F.col("_rs") - F.coalesce(F.lag("_rs", n).over(w), F.lit(0))
+        count = F.col("_rc") - F.coalesce(F.lag("_rc", n).over(w), F.lit(0))
+        sums.append((above + F.coalesce(F.col("_base"), F.lit(0)) * count).alias(f"_s{n}"))
+        sums.append(count.alias(f"_n{n}"))
+    return spread.select("*", *sums).where(F.col(BLOCK) == F.col("_home")).drop("_home", "_base", "_rs", "_rc")
 
 
 def exact_comparison(sum_a: Column, n_a: Column, sum_b: Column, n_b: Column) -> Column:

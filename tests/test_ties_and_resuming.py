@@ -57,3 +57,14 @@ def test_a_half_stored_batch_keeps_its_larger_partial(spark):
 def test_a_table_is_stored_once(spark, scratch):
     first = store.store_once(spark, spark.range(3).withColumn("x", F.rand()), f"{scratch}/t").orderBy("id").collect()
     assert store.store_once(spark, spark.range(3).withColumn("x", F.rand()), f"{scratch}/t").orderBy("id").collect() == first
+
+
+def test_stored_feed_keeps_every_payload_once(spark, tmp_path):
+    """Made-up payloads: one accepted, one rejected, and an empty feed."""
+    text = '{"symbol": "A", "date": "2024-01-02", "close": 1.5}'
+    rows = [(1, None, "x", text), (2, None, "x", "no JSON")]
+    payloads = spark.createDataFrame(rows, "payload_id bigint, received_at timestamp, source string, payload string")
+    stored = feed.store_decoded(spark, feed.decode_payloads(payloads), f"{tmp_path}/feed")
+    found = {(r.payload_id, r.symbol, r.reject_reason, r.payload, r.accepted) for r in stored.collect()}
+    assert found == {(1, "A", None, None, True), (2, None, "malformed", "no JSON", False)}
+    assert feed.store_decoded(spark, feed.decode_payloads(payloads.limit(0)), f"{tmp_path}/none").count() == 0

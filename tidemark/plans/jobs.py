@@ -205,23 +205,10 @@ def basket_wide_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decode every payload; write accepted bars and the quarantine; return the decode result."""
+    """Decode every payload once; store accepted bars and the quarantine; return the decode result."""
     decoded = feed.decode_payloads(tables.read_feed_payloads(spark, tables_dir))
-    run = store.new_run_dir(spark, "feed_ingest")
-    store.write_table(feed.accepted_rows(decoded), run + "/accepted")
-    store.write_table(feed.rejected_rows(decoded), run + "/quarantine")
-    accepted = store.read_table(spark, run + "/accepted").select(
-        "payload_id", "received_at", "symbol", "bar_date", "close", F.lit(None).cast("string").alias("reject_reason")
-    )
-    rejected = store.read_table(spark, run + "/quarantine").select(
-        "payload_id",
-        "received_at",
-        F.lit(None).cast("string").alias("symbol"),
-        F.lit(None).cast("date").alias("bar_date"),
-        F.lit(None).cast("double").alias("close"),
-        "reject_reason",
-    )
-    return accepted.unionByName(rejected)
+    stored = feed.store_decoded(spark, decoded, store.new_run_dir(spark, "feed_ingest") + "/feed")
+    return stored.select(*feed.FEED_INGEST_COLUMNS)
 
 
 def typed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -331,16 +318,14 @@ def run_crossover_job(
 ) -> dict[str, str]:
     """Run the whole job and store its tables; returns their paths.
 
-    Writes the payload quarantine, the accepted live bars, the regime seed and
-    the signals table (partitioned by year, keyed by symbol and bar_date).
-    Live bars are read back from the stored accepted table, so the JSON is
-    decoded once.
+    Writes the decoded feed (partitioned by ``accepted``; the rest is the
+    quarantine), the regime seed and the signals table (partitioned by year,
+    keyed by symbol and bar_date). Live bars are read back from the stored
+    feed, so the JSON is decoded once.
     """
     run = store.new_run_dir(spark, "crossover_job")
     decoded = feed.decode_payloads(tables.read_feed_payloads(spark, tables_dir))
-    store.write_table(feed.rejected_rows(decoded), run + "/quarantine")
-    store.write_table(feed.accepted_rows(decoded), run + "/accepted")
-    accepted = store.read_table(spark, run + "/accepted")
+    accepted = feed.accepted_rows(feed.store_decoded(spark, decoded, run + "/feed").where("accepted"))
     clean, instruments = _job_inputs(spark, tables_dir)
     # The filled history feeds both the seed and the decisions; storing it once
     # keeps the calendar and fill from being computed twice.
@@ -349,7 +334,7 @@ def run_crossover_job(
     kept = xo.kept_live_bars(feed.latest_live_bars(accepted), instruments, cutoff, end)
     signals = xo.decide_live(history, kept).withColumn("year", F.year("bar_date"))
     store.write_table(signals, run + "/signals", ("year",))
-    return {name: f"{run}/{name}" for name in ("quarantine", "accepted", "history", "seed", "signals")}
+    return {name: f"{run}/{name}" for name in ("feed", "history", "seed", "signals")}
 
 
 def crossover_job(spark: SparkSession, tables_dir: str) -> DataFrame:

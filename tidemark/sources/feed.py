@@ -8,10 +8,11 @@ a boolean are told apart without a Python UDF.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import nan_to_null, utc_date
+from tidemark.sources import store
 
 # Reasons a payload is quarantined, in the order they are checked.
 REJECT_REASONS = ("malformed", "missing_symbol", "bad_time", "bad_price")
@@ -126,6 +127,18 @@ def rejected_rows(decoded: DataFrame) -> DataFrame:
     )
 
 
+def store_decoded(spark: SparkSession, decoded: DataFrame, path: str) -> DataFrame:
+    """Store decoded payloads in one pass, accepted and rejected rows in partitions of their own, and read them back.
+
+    Only rejected rows keep the raw text.
+    """
+    rejected = F.col("reject_reason").isNotNull()
+    kept = decoded.withColumn("payload", F.when(rejected, F.col("payload"))).withColumn("accepted", ~rejected)
+    store.write_table(kept, path, ("accepted",))
+    # With the schema given, a feed without payloads can be read as well.
+    return store.read_table(spark, path, kept.schema)
+
+
 def typed_ingest(payloads: DataFrame) -> DataFrame:
     """Lenient cast of every JSON-object payload to the bars schema, nothing rejected.
 

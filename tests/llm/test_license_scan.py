@@ -17,6 +17,9 @@ TEXTS = [
     "by the way",
     "A long line that only happens to say released and under and the and mit and license among very many other words " * 3,
     "Licensed under CC BY-NC 4.0. Licensed under CC BY-NC 4.0.",
+    "A long line that has released " + "and other words " * 8 + "under " + "and other words " * 8 + "the mit " + "and other words " * 8 + "license",
+    "some words before " * 40 + license_scan.TEMPLATES["bsd"] + " and some words after" * 40,
+    "before it " * 50 + "\n" + license_scan.TEMPLATES["mit"].replace(" ", "\n") + "\n" + "after it " * 50,
 ]
 
 
@@ -31,9 +34,11 @@ def plain_blocks(text):
     for label, template in license_scan.TEMPLATES.items():
         asked = set(words(template))
         for block in lines + paragraphs:
-            own = words(block)
-            if len(asked & set(own)) >= 0.8 * len(asked) - 1e-9 and len(own) <= 4 * len(asked):
-                found.add((label.strip(), len(own)))
+            own, width = words(block), 4 * len(asked)
+            stretches = [own[at : at + width] for at in range(max(1, len(own) - width + 1))]
+            most = max(len(asked & set(s)) for s in stretches)
+            if most >= 0.8 * len(asked) - 1e-9:
+                found.add((label.strip(), len(own), most / len(asked)))
     return found
 
 
@@ -53,8 +58,17 @@ def test_scan_equals_plain_search(spark):
         )
         assert rows[i].n_words == len(own)
         assert sorted((p.label, p.word) for p in rows[i].phrases) == places
-        assert {(b.label, b.end - b.start) for b in rows[i].blocks} == plain_blocks(t)
-    assert rows[1].blocks and not rows[8].blocks
+        assert {(b.label, b.end - b.start, b.containment) for b in rows[i].blocks} == plain_blocks(t)
+    assert rows[1].blocks and rows[8].blocks and not rows[10].blocks
+    assert {b.label for b in rows[11].blocks} == {"bsd"} and {b.label for b in rows[12].blocks} == {"mit"}
+
+
+def test_notice_in_one_long_line(spark):
+    """A whole notice without its heading, written as a single line, is found by its opening words."""
+    rest = " The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software." * 4
+    docs = spark.createDataFrame([(license_scan.TEMPLATES["mit"] + rest,)], "text string")
+    found = docs.select(license_scan.scan("text", {}).alias("f")).first().f
+    assert not found.phrases and [(b.label, b.start, b.end, b.containment) for b in found.blocks] == [("mit", 0, found.n_words, 1.0)]
 
 
 def test_empty_table(spark):

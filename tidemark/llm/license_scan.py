@@ -1,13 +1,15 @@
 """License notices in whole texts: fixed phrases, and text blocks that contain a license template.
 
-Blocks are lines and paragraphs (runs of lines up to a blank one). A block
-matches a template when it holds at least ``CONTAINMENT`` of the template's
-distinct words and is at most ``LONGEST`` times as long. Matches are found as
+Blocks are lines and paragraphs (runs of lines up to a blank one). A block of
+any length matches a template when a stretch of it, at most ``LONGEST`` times
+as long as the template, holds at least ``CONTAINMENT`` of the template's
+distinct words. So a notice is found inside a long line as well, while words
+scattered over a long text are not taken for one. Matches are found as
 an exact set-similarity join: the templates' words are ordered by how often
 they occur in all texts, rarest first. A block with enough of a template's
 words must hold one of the first few (prefix filter), must have enough words
 (length filter), and enough words must be left after the first shared one
-(positional filter). Only what passes is counted in full.
+(positional filter). Only what passes is counted in full, over all stretches.
 """
 
 from __future__ import annotations
@@ -80,7 +82,7 @@ class Templates:
         return np.where(self.keys[at] == keys, self.rank[at], -1)
 
     def matches(self, ranks: np.ndarray, start: np.ndarray, end: np.ndarray) -> Iterator[tuple[int, int, float]]:
-        """``(block, template, containment)`` of blocks of words ``start`` to ``end``."""
+        """``(block, template, containment)`` of blocks of words ``start`` to ``end``; containment is that of the best stretch."""
         where = np.flatnonzero(ranks >= 0)
         low, high = np.searchsorted(where, start), np.searchsorted(where, end)
         block = np.repeat(np.arange(len(start)), high - low)
@@ -88,19 +90,33 @@ class Templates:
         sets = np.unique(block * len(self.keys) + ranks[where[inside]])
         block, word = np.divmod(sets, len(self.keys))
         first, size = np.searchsorted(block, np.arange(len(start))), np.bincount(block, minlength=len(start))
-        words = end - start
         for t in range(len(self.size)):
             at = np.flatnonzero(self.prefix[t, word])
             at = at[np.unique(block[at], return_index=True)[1]]
             own = block[at]
             left = np.minimum(self.size[t] - self.place[t, word[at]], size[own] - (at - first[own]))
-            keep = (size[own] >= self.need[t]) & (words[own] <= LONGEST * self.size[t]) & (left >= self.need[t])
+            keep = (size[own] >= self.need[t]) & (left >= self.need[t])
             for b in own[keep].tolist():
-                shared = int(self.member[t, word[first[b] : first[b] + size[b]]].sum())
+                if self.member[t, word[first[b] : first[b] + size[b]]].sum() < self.need[t]:
+                    continue
+                at = where[low[b] : high[b]]
+                at = at[self.member[t, ranks[at]]]
+                shared = _most_distinct(at, ranks[at], LONGEST * int(self.size[t]))
                 if shared >= self.need[t]:
                     yield b, t, shared / int(self.size[t])
 
 
+def _most_distinct(at: np.ndarray, word: np.ndarray, width: int) -> int:
+    """The most distinct words that any ``width`` consecutive places hold; ``at`` is the rising place of each word."""
+    order = np.argsort(word, kind="stable")
+    again = np.flatnonzero(word[order[1:]] == word[order[:-1]]) + 1
+    # A stretch counts a word where it first holds it: it starts after the word's last place before that.
+    since = at - width + 1
+    since[order[again]] = np.maximum(since[order[again]], at[order[again - 1]] + 1)
+    # Of the words that a stretch starting at a word's place could count, those before it are gone.
+    return int((np.searchsorted(np.sort(since), at, "right") - np.arange(len(at))).max())
+
+
 def _blocks(part: text.Words) -> tuple[np.ndarray, np.ndarray]:
     """Word ranges of all lines and paragraphs with a word; a paragraph of one line counts once."""
     feeds = np.flatnonzero(part.data[: part.begin[-1]] == 10)

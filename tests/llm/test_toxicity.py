@@ -67,3 +67,13 @@ def test_one_class_and_no_labels():
     assert (toxicity.fit(words, np.array([1, 1])).scores(words) > 0.5).all()
     assert (toxicity.fit(pa.array([], pa.string()), np.array([])).scores(words) < 0.5).all()
     assert len(list(text.blocks(pa.array([], pa.string()), text.ALNUM))) == 0
+
+
+def test_bounded_sample_keeps_the_threshold(spark):
+    """A word found mostly in clean texts stays clean when the sample holds as many toxic as clean ones; all texts are made up."""
+    texts = [("odd", 0)] * 320 + [("fine", 0)] * 1280 + [("odd", 1)] * 100 + [("vile", 1)] * 100
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(texts)], "doc_id int, text string")
+    labels = spark.createDataFrame([(i, y) for i, (_, y) in enumerate(texts)], "doc_id int, toxic int")
+    for most in (2000, 200):
+        odd, fine, vile = toxicity.train(docs, labels, max_per_class=most).scores(pa.array(["odd", "fine", "vile"]))
+        assert fine < odd < 0.5 < vile

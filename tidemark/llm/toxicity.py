@@ -223,9 +223,19 @@ class Model:
         return out
 
 
-def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 3, epochs: int = 2, rate: float = 0.02) -> Model:
+def fit(
+    texts: pa.Array,
+    toxic: np.ndarray,
+    rounds: int = 3,
+    epochs: int = 2,
+    rate: float = 0.02,
+    stands_for: tuple[float, float] = (1.0, 1.0),
+) -> Model:
     """Train on whole texts with labels 0 and 1.
 
+    ``stands_for`` says how many labelled texts each clean and each toxic one
+    stands for, so that scores follow the classes' true shares.
+
     Only some windows of a toxic text are toxic. Each round trains on the
     strongest window of every toxic text and on the strongest and other
     windows of the rest, then picks the strongest anew. Evidence for a text
@@ -276,7 +286,8 @@ def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 3, epochs: int = 2, ra
         strength = np.concatenate([model.network.forward(*part)[0] for part in parts])
     top = np.full(len(toxic), -np.inf)
     np.maximum.at(top, owner, strength)
-    model.scale = _calibrated(top[np.isfinite(top)], toxic[np.isfinite(top)])
+    usable = np.isfinite(top)
+    model.scale = _calibrated(top[usable], toxic[usable], stands_for)
     return model
 
 
@@ -286,13 +297,20 @@ def _used(inputs: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return inputs[used], local[:-1].reshape(seen.shape)
 
 
-def _calibrated(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Offset and slope of a logistic regression with a light pull towards (0, 1), by Newton steps."""
-    z, w = np.stack([np.ones(len(x)), x], axis=1), np.array([0.0, 1.0])
+def _calibrated(x: np.ndarray, y: np.ndarray, stands_for: tuple[float, float]) -> tuple[float, float]:
+    """Offset and slope of a weighted logistic regression, by Newton steps.
+
+    They are lightly pulled towards the slope 1 and the offset by which the
+    classes' true shares differ from those of the sample.
+    """
+    weight = np.array(stands_for)[y]
+    weight = weight * len(weight) / max(weight.sum(), 1e-9)
+    pull = np.array([np.log(stands_for[1] / stands_for[0]), 1.0])
+    z, w = np.stack([np.ones(len(x)), x], axis=1), pull
     for _ in range(30):
         p = _sigmoid(z @ w)
-        slope = (z * (p * (1 - p))[:, None]).T @ z + np.eye(2)
-        w = w - np.linalg.solve(slope, z.T @ (p - y) + (w - [0.0, 1.0]))
+        slope = (z * (weight * p * (1 - p))[:, None]).T @ z + np.eye(2)
+        w = w - np.linalg.solve(slope, z.T @ (weight * (p - y)) + (w - pull))
     return float(w[0]), float(max(w[1], 0.01))
 
 
@@ -312,15 +330,19 @@ def train(
 
     Texts of over ``max_chars`` characters are left out of training, never of
     scoring. The sample is taken by a hash of the id, so it is the same each
-    time; null ids and labels are not used.
+    time; null ids and labels are not used. Scores are weighted by the number
+    of all labels of each class, so a score of 0.5 means the same however many
+    labels there are.
     """
-    known = labels.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(label).cast("int").alias("label"))
-    picked = [known.where(F.col("label") == k).distinct().orderBy(F.xxhash64("id"), "id").limit(max_per_class) for k in (0, 1)]
+    known = labels.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(label).cast("int").alias("label")).distinct()
+    counts = {r["label"]: r["n"] for r in known.where(F.col("label").isin(0, 1)).groupBy("label").agg(F.count("*").alias("n")).collect()}
+    picked = [known.where(F.col("label") == k).orderBy(F.xxhash64("id"), "id").limit(max_per_class) for k in (0, 1)]
     # At most twice max_per_class rows of an id and a label.
     sample = F.broadcast(picked[0].unionByName(picked[1]))
     texts = docs.where(F.char_length(text_col) <= max_chars).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rows = texts.join(sample, "id").groupBy("id", "label").agg(F.min("text").alias("text")).toArrow().sort_by([("id", "ascending"), ("label", "ascending")])
-    return fit(rows.column("text"), rows.column("label").to_numpy())
+    clean, toxic = (max(1.0, counts.get(k, 0) / max_per_class) for k in (0, 1))
+    return fit(rows.column("text"), rows.column("label").to_numpy(), stands_for=(clean, toxic))
 
 
 def score(column: str | Column, model: Model) -> Column:

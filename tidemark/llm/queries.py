@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import (
     bpe,
+    collocations,
     fingerprints,
     license_scan,
     line_rules,
     phrase_index,
     quality,
+    ranked_search,
+    shards,
     token_files,
     toxicity,
     url_rules,
@@ -165,3 +168,27 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Host, path, rule and verdict of every page's URL."""
     return url_rules.judge(_table(spark, tables_dir, "pages"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents in eight shards of near equal bytes and report where each one stands."""
+    found = shards.read_shards(spark, shards.write_shards(spark, _table(spark, tables_dir, "documents"), shards=8))
+    return found.select(
+        "doc.doc_id",
+        shards.size("doc.text").alias("size"),
+        F.crc32(F.coalesce("doc.text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that rank highest for each benchmark item."""
+    return ranked_search.search(spark, _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words most belong together."""
+    return collocations.collocations(spark, _table(spark, tables_dir, "documents"))

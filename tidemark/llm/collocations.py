@@ -16,11 +16,12 @@ counted, and changes no result.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm import text
@@ -53,6 +54,15 @@ def _mixed(keys: np.ndarray) -> np.ndarray:
     return keys ^ (keys >> _SHIFT)
 
 
+def _sent(spark: SparkSession, bits: np.ndarray):
+    """The bit table for the workers; few proposals take little room."""
+    return spark.sparkContext.broadcast(zlib.compress(bits, 1))
+
+
+def _received(sent) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(sent.value), np.uint64)
+
+
 def _listed(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Whether the bit of each phrase is set."""
     return (bits[(keys >> np.uint64(6)) % np.uint64(len(bits))] >> (keys & np.uint64(63)) & np.uint64(1)).astype(bool)
@@ -80,6 +90,7 @@ def _count(docs: DataFrame, longest: int, bits, known) -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, earlier = _received(bits), None if known is None else _received(known)
         for batch in batches:
             coded = pa.array(batch.column(0)).dictionary_encode()
             names, code = coded.dictionary.to_pylist(), coded.indices.to_numpy()
@@ -104,8 +115,8 @@ def _count(docs: DataFrame, longest: int, bits, known) -> DataFrame:
                     phrases = [b" ".join(raw[a:b].split()) for a, b in spans] if size > 1 else [raw[a:b] for a, b in spans]
                     if len(found):
                         yield _rows([names[i] for i in own[row[first]]], [size] * len(found), phrases, found.view(np.int64), n)
-                    inside = _listed(bits.value, keys)
-                    before = None if known is None else _listed(known.value, keys)
+                    inside = _listed(now, keys)
+                    before = None if known is None else _listed(earlier, keys)
 
     counted = docs.mapInArrow(count, _COUNTED)
     return counted.groupBy("series", "size", "phrase").agg(F.max("key").alias("key"), F.sum("n").alias("n"))
@@ -125,27 +136,18 @@ def _with_bits(bits: np.ndarray, phrases: DataFrame) -> np.ndarray:
     return out
 
 
-def _is_listed(sent) -> Column:
-    @F.arrow_udf("boolean")
-    def listed(keys: pa.Array) -> pa.Array:
-        return pa.array(_listed(sent.value, keys.to_numpy(zero_copy_only=False).view(np.uint64)))
-
-    return listed("key")
-
-
 def _closed(
     spark: SparkSession, docs: DataFrame, least: int, longest: int, proposed: np.ndarray, path: str
 ) -> tuple[DataFrame, np.ndarray]:
     """All phrases with at least ``least`` occurrences in ``docs``, and the bit table of the shorter ones."""
     found, bits, known = None, proposed, None
     for step in range(2 * longest):
-        sent = spark.sparkContext.broadcast(bits)
+        sent = _sent(spark, bits)
         counted = _count(docs, longest, sent, known).where((F.col("n") >= least) | (F.col("size") == 0))
         counted = store.write_and_reread(spark, counted, f"{path}/pass-{step}")
         found = counted if found is None else found.unionByName(counted)
         # The longest phrases let no others in.
-        missed = counted.where(F.col("size").between(1, longest - 1) & ~_is_listed(sent))
-        grown = _with_bits(bits, missed)
+        grown = _with_bits(bits, counted.where(F.col("size").between(1, longest - 1)))
         if (grown == bits).all():
             break
         bits, known = grown, sent

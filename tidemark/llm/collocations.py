@@ -11,7 +11,9 @@ in one pass only.
 
 The proposals reach the workers as a bit table of fixed size, however many
 there are. Two phrases may share a bit; that lets some more phrases be
-counted, and changes no result.
+counted, and changes no result. For the same reason these passes count phrases
+by 64-bit keys, which take less room than words: a shared key can only raise a
+count. A last pass counts the frequent ones again by their words.
 """
 
 from __future__ import annotations
@@ -46,7 +48,6 @@ _WORD[[32, 9]] = False
 
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 _SHIFT = np.uint64(32)
-_COUNTED = "series string, size int, phrase string, key bigint, n bigint"
 
 
 def _mixed(keys: np.ndarray) -> np.ndarray:
@@ -82,49 +83,64 @@ def _phrases(part: text.Words, series: np.ndarray, longest: int) -> Iterator[tup
         whole = whole[:-1] & joined[size - 1 :]
 
 
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[text.Words, list[str], np.ndarray, np.ndarray]]:
+    """Blocks of the columns ``series`` and ``text``: the words, the names of the series, and each row's name and salt."""
+    for batch in batches:
+        coded = pa.array(batch.column(0)).dictionary_encode()
+        names, code = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+        salt = np.array([text.key_of(x) for x in names], np.uint64)
+        for part in text.blocks(batch.column(1), _WORD):
+            own = code[part.low : part.high]
+            yield part, names, own, salt[own]
+
+
 def _count(docs: DataFrame, longest: int, bits, known) -> DataFrame:
-    """Occurrences of the phrases whose shorter parts are all in ``bits``, but not all in ``known``.
+    """``size, key, n`` of the phrases whose shorter parts are all in ``bits``, but not all in ``known``.
 
-    ``docs`` has the columns ``series`` and ``text``. Without ``known``, single
-    words are counted too, and all words of a series as its phrase of size 0.
+    Without ``known``, single words are counted too.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, earlier = _received(bits), None if known is None else _received(known)
-        for batch in batches:
-            coded = pa.array(batch.column(0)).dictionary_encode()
-            names, code = coded.dictionary.to_pylist(), coded.indices.to_numpy()
-            salt = np.array([text.key_of(x) for x in names], np.uint64)
-            for part in text.blocks(batch.column(1), _WORD):
-                own, raw = code[part.low : part.high], part.data.tobytes()
-                row, inside, before = part.row(), None, None
-                if known is None:
-                    n = np.bincount(own[row], minlength=len(names))
-                    yield _rows(names, [0] * len(names), [""] * len(names), np.zeros(len(names), np.int64), n)
-                for size, keys, whole in _phrases(part, salt[own], longest):
-                    if size == 1:
-                        take = whole if known is None else ~whole
-                    else:
-                        take = whole & inside[:-1] & inside[1:]
-                        if known is not None:
-                            take &= ~(before[:-1] & before[1:])
-                    at = np.flatnonzero(take)
-                    found, first, n = np.unique(keys[at], return_index=True, return_counts=True)
-                    first = at[first]
-                    spans = zip(part.start[first].tolist(), part.end[first + size - 1].tolist(), strict=True)
-                    phrases = [b" ".join(raw[a:b].split()) for a, b in spans] if size > 1 else [raw[a:b] for a, b in spans]
-                    if len(found):
-                        yield _rows([names[i] for i in own[row[first]]], [size] * len(found), phrases, found.view(np.int64), n)
-                    inside = _listed(now, keys)
-                    before = None if known is None else _listed(earlier, keys)
-
-    counted = docs.mapInArrow(count, _COUNTED)
-    return counted.groupBy("series", "size", "phrase").agg(F.max("key").alias("key"), F.sum("n").alias("n"))
-
-
-def _rows(series: list, size: list, phrase: list, key: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-    columns = [pa.array(series, pa.string()), pa.array(size, pa.int32()), pa.array(phrase, pa.binary()).cast(pa.string()), pa.array(key), pa.array(n)]
-    return pa.RecordBatch.from_arrays(columns, names=["series", "size", "phrase", "key", "n"])
+        for part, _, _, salt in _blocks(batches):
+            inside, before = None, None
+            for size, keys, whole in _phrases(part, salt, longest):
+                if size > 1:
+                    whole = whole & inside[:-1] & inside[1:]
+                    if known is not None:
+                        whole &= ~(before[:-1] & before[1:])
+                if size > 1 or known is None:
+                    found, n = np.unique(keys[whole], return_counts=True)
+                    sizes = pa.array(np.full(len(found), size, np.int32))
+                    yield pa.RecordBatch.from_arrays([sizes, pa.array(found.view(np.int64)), pa.array(n)], names=["size", "key", "n"])
+                inside = _listed(now, keys)
+                before = None if known is None else _listed(earlier, keys)
+
+    return docs.mapInArrow(count, "size int, key bigint, n bigint").groupBy("size", "key").agg(F.sum("n").alias("n"))
+
+
+def _name(docs: DataFrame, longest: int, bits) -> DataFrame:
+    """``series, size, phrase, n`` of all phrases in ``bits``, and the number of all words in rows of size 0."""
+
+    def rows(series: list, size: int, phrase: list, n: np.ndarray) -> pa.RecordBatch:
+        columns = [pa.array(series, pa.string()), pa.array(np.full(len(n), size, np.int32)), pa.array(phrase, pa.binary()).cast(pa.string())]
+        return pa.RecordBatch.from_arrays([*columns, pa.array(n)], names=["series", "size", "phrase", "n"])
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent = _received(bits)
+        for part, names, own, salt in _blocks(batches):
+            row, raw = part.row(), part.data.tobytes()
+            yield rows(names, 0, [b""] * len(names), np.bincount(own[row], minlength=len(names)))
+            for size, keys, whole in _phrases(part, salt, longest):
+                at = np.flatnonzero(whole & _listed(frequent, keys))
+                _, first, n = np.unique(keys[at], return_index=True, return_counts=True)
+                first = at[first]
+                spans = zip(part.start[first].tolist(), part.end[first + size - 1].tolist(), strict=True)
+                phrases = [b" ".join(raw[a:b].split()) for a, b in spans] if size > 1 else [raw[a:b] for a, b in spans]
+                yield rows([names[i] for i in own[row[first]].tolist()], size, phrases, n)
+
+    named = docs.mapInArrow(name, "series string, size int, phrase string, n bigint")
+    return named.groupBy("series", "size", "phrase").agg(F.sum("n").alias("n"))
 
 
 def _with_bits(bits: np.ndarray, phrases: DataFrame) -> np.ndarray:
@@ -138,20 +154,20 @@ def _with_bits(bits: np.ndarray, phrases: DataFrame) -> np.ndarray:
 
 def _closed(
     spark: SparkSession, docs: DataFrame, least: int, longest: int, proposed: np.ndarray, path: str
-) -> tuple[DataFrame, np.ndarray]:
-    """All phrases with at least ``least`` occurrences in ``docs``, and the bit table of the shorter ones."""
-    found, bits, known = None, proposed, None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Bit tables of all phrases with at least ``least`` occurrences in ``docs``, and of the shorter ones with ``proposed``."""
+    frequent, bits, known = np.zeros_like(proposed), proposed, None
     for step in range(2 * longest):
         sent = _sent(spark, bits)
-        counted = _count(docs, longest, sent, known).where((F.col("n") >= least) | (F.col("size") == 0))
+        counted = _count(docs, longest, sent, known).where(F.col("n") >= least)
         counted = store.write_and_reread(spark, counted, f"{path}/pass-{step}")
-        found = counted if found is None else found.unionByName(counted)
+        frequent = _with_bits(frequent, counted)
         # The longest phrases let no others in.
-        grown = _with_bits(bits, counted.where(F.col("size").between(1, longest - 1)))
+        grown = _with_bits(bits, counted.where(F.col("size") < longest))
         if (grown == bits).all():
             break
         bits, known = grown, sent
-    return found, bits
+    return frequent, bits
 
 
 def frequent_phrases(
@@ -175,8 +191,11 @@ def frequent_phrases(
     rows = docs.select(F.coalesce(F.col(series_col).cast("string"), F.lit("und")).alias("series"), F.col(text_col).alias("text"))
     nothing = np.zeros(table_bytes // 8, np.uint64)
     some = rows.sample(fraction=sample, seed=1)
-    _, proposed = _closed(spark, some, max(1, int(SLACK * sample * least)), longest, nothing, f"{run}/sample")
-    return _closed(spark, rows, least, longest, proposed, f"{run}/all")[0].select("series", "size", "phrase", "n")
+    # A phrase that the sample holds only once says nothing.
+    _, proposed = _closed(spark, some, max(2, int(SLACK * sample * least)), longest, nothing, f"{run}/sample")
+    frequent, _ = _closed(spark, rows, least, longest, proposed, f"{run}/all")
+    named = _name(rows, longest, _sent(spark, frequent)).where((F.col("n") >= least) | (F.col("size") == 0))
+    return store.write_and_reread(spark, named, f"{run}/phrases")
 
 
 def collocations(

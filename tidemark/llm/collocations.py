@@ -40,6 +40,9 @@ SLACK = 0.5
 #: Size of the bit table of proposed phrases. Raise it with the number of frequent phrases.
 TABLE_BYTES = 16 << 20
 
+#: Bytes of text counted at a time. Larger blocks save few rows, as most phrases are rare, and take more memory.
+BLOCK_BYTES = 1 << 20
+
 #: Pieces end at ``.,;:!?`` and line breaks; words are runs without blanks and tabs.
 _PIECE_END = np.zeros(256, bool)
 _PIECE_END[[*b".,;:!?", *range(10, 14)]] = True
@@ -89,7 +92,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[text.Words, lis
         coded = pa.array(batch.column(0)).dictionary_encode()
         names, code = coded.dictionary.to_pylist(), coded.indices.to_numpy()
         salt = np.array([text.key_of(x) for x in names], np.uint64)
-        for part in text.blocks(batch.column(1), _WORD):
+        for part in text.blocks(batch.column(1), _WORD, block_bytes=BLOCK_BYTES):
             own = code[part.low : part.high]
             yield part, names, own, salt[own]
 

@@ -46,12 +46,27 @@ def test_blocks_match_whole_symbol_windows(spark, block_rows):
 
 def test_positions_are_dense_per_symbol(spark):
     clean = _ticks(spark)
-    pos = ordered.add_position(clean, ["symbol"], ["ts", "seq"], F.floor(F.unix_micros("ts") / 3_600_000_000))
+    pos = ordered.add_position(clean, ["symbol"], ["ts", "seq"])
     summary = {r.symbol: (r.lo, r.hi, r.n) for r in pos.groupBy("symbol").agg(
         F.min(ordered.POS).alias("lo"), F.max(ordered.POS).alias("hi"), F.count("*").alias("n")).collect()}
     assert all(lo == 0 and hi == n - 1 for lo, hi, n in summary.values())
 
 
+def test_one_dense_hour_spreads_over_ranges(spark):
+    """Made-up ticks: one symbol has all but ten rows within one second."""
+    ticks = spark.range(20_000).select(
+        F.when(F.col("id") < 10, "FEW").otherwise("HOT").alias("symbol"), (F.col("id") * 7919 % 20_011).alias("seq")
+    )
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    kept = []
+    stage = lambda df, _name: kept.append(df.withColumn("part", F.spark_partition_id()).checkpoint()) or kept[0].drop("part")
+    pos = ordered.add_position(ticks, ["symbol"], ["seq"], stage)
+    rows = pos.where("symbol = 'HOT'").orderBy("seq").select(ordered.POS).collect()
+    assert [r[0] for r in rows] == list(range(19_990))
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert kept[0].where("symbol = 'HOT'").groupBy("part").count().where("count < 5000").count() >= 4
+
+
 def test_block_size_must_exceed_halo(spark):
     clean = _ticks(spark)
     with pytest.raises(ValueError):

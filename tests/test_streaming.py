@@ -10,12 +10,15 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.plans import crossover as xo
 from tidemark.sources import tables
 from tidemark.streaming import jobs as streams
+from tidemark.streaming import live
 
 D = dt.date
 
@@ -55,29 +58,23 @@ def test_stream_crossover_equals_batch_across_batches_and_restart(spark, scratch
     second.append(_payload(201, "AAA", D(2023, 2, 15), 999.0, received(31)))
     _land(spark, landing, "b2", second, tables.FEED_PAYLOADS)
 
-    history = streams.history_state(_history(spark))
-    out, late, ck = (os.path.join(scratch, n) for n in ("signals", "late", "ck"))
+    history = live.history_tail(_history(spark))
 
     def run():
         source = streams.read_landed(spark, landing, tables.FEED_PAYLOADS, max_files_per_trigger=1)
-        events = streams.live_events(streams.accepted_stream(source), history)
-        streams.drain_to_table(streams.decisions(events), out, ck + "/signals")
-        source = streams.read_landed(spark, landing, tables.FEED_PAYLOADS, max_files_per_trigger=1)
-        events = streams.live_events(streams.accepted_stream(source), history)
-        streams.drain_to_table(streams.late_rows(events), late, ck + "/late")
+        rows = lambda batch: streams.live_rows(streams.accepted_stream(batch))
+        streams.drain_with(source, live.batch_writer(scratch + "/run", rows, history, block_rows=41), scratch + "/ck")
+        return live.stored(spark, scratch + "/run", "taken")
 
-    run()
-    assert spark.read.parquet(out).count() == 23
+    assert run().count() == 23
     third = [_payload(300 + i, "AAA", d, p, received(40 + i)) for i, (d, p) in enumerate(days[23:])]
     _land(spark, landing, "b3", third, tables.FEED_PAYLOADS)
-    run()
-
-    got = spark.read.parquet(out).select(*streams.DECISION_COLUMNS)
-    live = spark.createDataFrame([("AAA", d, p) for d, p in days], "symbol string, bar_date date, close double")
-    want = xo.decide_live(_history(spark), live)
+    got = streams.decisions(run())
+    bars = spark.createDataFrame([("AAA", d, p) for d, p in days], "symbol string, bar_date date, close double")
+    want = xo.decide_live(_history(spark), bars)
     assert got.count() == 35
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    dropped = sorted((r.payload_id, r.last_taken_date) for r in spark.read.parquet(late).collect())
+    dropped = sorted((r.payload_id, r.last_taken_date) for r in streams.late_rows(live.stored(spark, scratch + "/run", "late")).collect())
     assert dropped == [(200, D(2023, 3, 5)), (201, D(2023, 3, 5))]
 
 
@@ -117,10 +114,9 @@ def test_intraday_stream_matches_batch_when_ticks_arrive_in_order(spark, scratch
     ticks = [_tick("QZW", i + 1, i, p, i) for i, p in enumerate(prices)]
     _land(spark, landing, "t1", ticks[:30], TICK_SCHEMA)
     _land(spark, landing, "t2", ticks[30:], TICK_SCHEMA)
-    out, ck = os.path.join(scratch, "signals"), os.path.join(scratch, "ck")
     source = streams.read_landed(spark, landing, TICK_SCHEMA, max_files_per_trigger=1)
-    streams.drain_to_table(streams.tick_decisions(streams.tick_events(source)), out, ck)
-    got = spark.read.parquet(out).select(*xo.INTRADAY_COLUMNS)
+    streams.drain_with(source, live.batch_writer(scratch + "/run", streams.tick_rows, seed_first=True), scratch + "/ck")
+    got = streams.tick_decisions(live.stored(spark, scratch + "/run", "taken"))
     clean = spark.createDataFrame(ticks, TICK_SCHEMA).select("symbol", "seq", "ts", "price")
     want = xo.intraday_crossover(clean)
     assert got.count() == 79
@@ -164,3 +160,42 @@ def test_basket_stream_decides_complete_days_only(spark, scratch):
     want = xo.decide_live(hist, kept)
     assert got.count() == 22
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def _one_by_one(ticks):
+    """The same rules applied to one tick after the other: (symbol, seq, cmp, action) of those taken, and the late ones."""
+    held, regime, out, late = {}, {}, [], []
+    for symbol, ts, seq, price, _, _, received in sorted(ticks, key=lambda t: (t[6], t[1], t[2])):
+        own = held.setdefault(symbol, [])
+        if own and (ts, seq) <= own[-1][:2]:
+            late.append((symbol, seq))
+            continue
+        own.append((ts, seq, round(price * 100)))
+        fast, slow = [p for *_, p in own[-11:]], [p for *_, p in own[-41:]]
+        sign = sum(fast) * len(slow) - sum(slow) * len(fast)
+        cmp = (sign > 0) - (sign < 0)
+        if len(own) == 1:
+            regime[symbol] = 1 if cmp == 1 else -1
+            continue
+        before = regime[symbol]
+        regime[symbol] = cmp or before
+        out.append((symbol, seq, cmp, "hold" if before == regime[symbol] else "buy" if cmp == 1 else "sell"))
+    return sorted(out), sorted(late)
+
+
+@pytest.mark.parametrize("batches", [1, 4])
+def test_any_split_of_late_and_repeated_ticks_gives_the_same_decisions(spark, scratch, batches):
+    """Made-up ticks of a busy and a quiet symbol; a batch that is handed over again changes nothing."""
+    rng = random.Random(5)
+    ticks = [_tick(rng.choice(["HOT"] * 9 + ["FEW"]), n, rng.randint(0, 9) + n // 3, 10 + n // 60 % 3 + rng.randint(0, 9) / 100, n) for n in range(400)]
+    ticks += [ticks[n] for n in (5, 250, 399)]
+    ticks.sort(key=lambda t: t[6])
+    handle = live.batch_writer(scratch, streams.tick_rows, seed_first=True, block_rows=50)
+    for n in range(batches):
+        part = spark.createDataFrame(ticks[n * len(ticks) // batches : (n + 1) * len(ticks) // batches], TICK_SCHEMA)
+        handle(part, n)
+        handle(part, n)
+    taken, late = _one_by_one(ticks)
+    assert sorted((r.symbol, r.k2, r.cmp, r.action) for r in live.stored(spark, scratch, "taken").collect()) == taken
+    assert sorted((r.symbol, r.k2) for r in live.stored(spark, scratch, "late").collect()) == late
+    assert {a for *_, a in taken} == {"buy", "sell", "hold"} and len(late) > 50

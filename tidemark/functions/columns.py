@@ -60,6 +60,3 @@ def trade_message(action: str | Column, day: str | Column, symbol: str | Column)
     text = F.concat_ws(" ", F.date_format(col(day), "yyyy-MM-dd"), a, F.lower(col(symbol)))
     return F.when(a.isin("buy", "sell"), text).otherwise(F.lit("No trade recommended"))
 
-
-def year_of(d: str | Column) -> Column:
-    return F.year(col(d))

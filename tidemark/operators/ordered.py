@@ -4,11 +4,11 @@ A plain ``Window.partitionBy("symbol")`` sorts each symbol in one task, so one
 hot symbol holding a third of all rows would pin a third of the job on a
 single core. The operators here never partition by the symbol alone:
 
-1. **Position.** Rows are numbered inside ``(key, slice)``, where ``slice`` is
-   a coarse bucket that rises with the order (a year of daily bars, an hour of
-   ticks). Per-slice counts form a small summary whose running sum, windowed
-   over slices only, gives each slice's offset; ``pos = offset + rn`` is the
-   row's 0-based position within its key.
+1. **Position.** All rows are sorted over the cluster by key and order, in
+   ranges of about equal size that Spark samples, and stored with their place.
+   A small summary of each range's first place and count per key shows how far
+   places must be shifted to give the row's 0-based position within its key.
+   Ranges may begin anywhere, so it doesn't matter how dense a key is.
 2. **Trailing frames.** Positions cut each key into fixed-size blocks of
    ``block_rows``. The last ``halo`` rows of every block are also sent to the
    next block, so a trailing frame of ``n`` rows over ``(key, block)`` sees
@@ -42,28 +42,30 @@ BLOCK = "_blk"
 _UNBOUNDED = Window.unboundedPreceding
 
 
+def _checkpointed(df: DataFrame, _name: str) -> DataFrame:
+    return df.checkpoint()
+
+
 def add_position(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], slice_col: Column
+    df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], stage: Callable[[DataFrame, str], DataFrame] | None = None
 ) -> DataFrame:
     """Add ``_pos``, the 0-based position of each row within its key by ``order``.
 
-    ``slice_col`` must not decrease along ``order`` within a key (for example
-    the year of a date ordering). Rows are only ever sorted inside a
-    ``(key, slice)`` group.
+    The sorted rows are stored with ``stage(df, "sorted")``, or else in the
+    session's checkpoint folder, since sampled ranges may differ from one
+    computation to the next. Rows that tie in ``order`` get any order, for good.
     """
     keys = list(keys)
-    sliced = df.withColumn("_slice", slice_col)
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    numbered = sliced.withColumn("_rn", F.row_number().over(in_slice) - 1)
-    counts = sliced.groupBy(*keys, "_slice").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(_UNBOUNDED, -1)
-    offsets = counts.select(
-        *keys, "_slice", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off")
-    )
+    in_order = df.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    placed = (stage or _checkpointed)(in_order.withColumn("_place", F.monotonically_increasing_id()), "sorted")
+    placed = placed.withColumn("_range", F.shiftright("_place", 33))
+    ranges = placed.groupBy(*keys, "_range").agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(_UNBOUNDED, -1)
+    shift = F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")
     return (
-        numbered.join(offsets, [*keys, "_slice"])
-        .withColumn(POS, (F.col("_off") + F.col("_rn")).cast("long"))
-        .drop("_slice", "_rn", "_off")
+        placed.join(ranges.select(*keys, "_range", shift.alias("_shift")), [*keys, "_range"])
+        .withColumn(POS, F.col("_place") + F.col("_shift"))
+        .drop("_place", "_range", "_shift")
     )
 
 
@@ -229,7 +231,6 @@ def crossover_rows(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str | Column],
-    slice_col: Column,
     price: str,
     fast_rows: int = 11,
     slow_rows: int = 41,
@@ -239,12 +240,12 @@ def crossover_rows(
     """Averages, cmp, regime and action with each key's first row as its seed.
 
     The seed row (``_pos == 0``) is returned too; callers drop it to emit only
-    decisions. The positions and the averages each feed two branches (a
-    summary and the join back); ``stage(df, name)`` may store them as tables
-    so each is computed once and the lineage is cut.
+    decisions. The input, the sorted rows and the averages are each read more
+    than once; ``stage(df, name)`` may store them as tables, so each is
+    computed once and the lineage is cut.
     """
+    positioned = add_position(stage(df, "input") if stage else df, keys, order, stage)
     stage = stage or (lambda d, _name: d)
-    positioned = stage(add_position(stage(df, "input"), keys, order, slice_col), "positioned")
     with_ma = stage(add_moving_averages(positioned, keys, price, fast_rows, slow_rows, block_rows), "averaged")
     code = F.when(F.col(POS) == 0, seed_code(F.col("cmp"))).otherwise(move_code(F.col("cmp")))
     return add_regimes(with_ma, keys, code)

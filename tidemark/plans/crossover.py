@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import nan_to_null, price_units, regime_name, trade_message
+from tidemark.functions.columns import price_units, regime_name, trade_message
 from tidemark.operators import align, indicators, series
 from tidemark.operators import ordered
 from tidemark.operators.indicators import DECISION_COLUMNS, FAST_ROWS, SLOW_ROWS
@@ -323,12 +323,11 @@ def intraday_decisions(
     """Crossover on clean ticks ordered by (ts, seq), seed row included (``_pos == 0``).
 
     Tick volume per symbol grows with the data, so this runs on the
-    block-partitioned operators: rows are numbered within (symbol, hour) and
+    block-partitioned operators: rows are numbered over sorted ranges and
     windowed within fixed-size blocks of positions.
     """
-    hour = F.floor(F.unix_micros("ts") / F.lit(3_600_000_000))
     return ordered.crossover_rows(
-        clean_ticks, ["symbol"], ["ts", "seq"], hour, "price", fast_rows, slow_rows, block_rows, stage
+        clean_ticks, ["symbol"], ["ts", "seq"], "price", fast_rows, slow_rows, block_rows, stage
     )
 
 
@@ -371,10 +370,9 @@ def intraday_window_sweep(
     per-pair counts are partial aggregates per symbol, turned into one row
     per pair at the end.
     """
+    ticks_in = clean_ticks.select("symbol", "ts", "seq", "price")
+    positioned = ordered.add_position(stage(ticks_in, "input") if stage else ticks_in, ["symbol"], ["ts", "seq"], stage)
     stage = stage or (lambda d, _name: d)
-    hour = F.floor(F.unix_micros("ts") / F.lit(3_600_000_000))
-    ticks_in = stage(clean_ticks.select("symbol", "ts", "seq", "price"), "input")
-    positioned = stage(ordered.add_position(ticks_in, ["symbol"], ["ts", "seq"], hour), "positioned")
     sizes = sorted(set(fast_choices) | set(slow_choices))
     framed = ordered.add_block_sums(positioned, ["symbol"], price_units(F.col("price")), sizes, block_rows)
     pairs = [(f, s) for f in fast_choices for s in slow_choices]
@@ -390,9 +388,8 @@ def interval_crossover(
     interval_bars: DataFrame, block_rows: int = ordered.DEFAULT_BLOCK_ROWS, stage=None
 ) -> DataFrame:
     """Crossover on fixed-interval closing bars, each symbol's first bar as seed."""
-    day = F.floor(F.unix_micros("interval_start") / F.lit(86_400_000_000))
     d = ordered.crossover_rows(
-        interval_bars, ["symbol"], ["interval_start"], day, "close", FAST_ROWS, SLOW_ROWS, block_rows, stage
+        interval_bars, ["symbol"], ["interval_start"], "close", FAST_ROWS, SLOW_ROWS, block_rows, stage
     )
     return d.where(F.col(ordered.POS) > 0).select(
         "symbol", "interval_start", "close", "sma_fast", "sma_slow", "cmp", "regime", "action"
@@ -403,6 +400,3 @@ def daily_crossover(bars: DataFrame) -> DataFrame:
     """Crossover on any daily bar series: averages without filling, first bar seeds."""
     return indicators.crossover_signals(indicators.indicators(bars))
 
-
-def raw_close(df: DataFrame) -> DataFrame:
-    return df.withColumn("close", nan_to_null("close"))

@@ -1,11 +1,11 @@
 """Streaming jobs: live feed decode, live bars, streaming crossovers and tick streams.
 
 Sources are folders of landed Parquet files read with ``readStream`` and a
-declared schema; ``max_files_per_trigger`` bounds a micro-batch. Sinks are
-Parquet file sinks with a checkpoint, so a stopped query resumes where it
-left off and its output is read back exactly once through the sink's commit
-log. Each ``run_*`` function drains what has landed (``availableNow``) and
-returns the stored output.
+declared schema; ``max_files_per_trigger`` bounds a micro-batch. Every query
+has a checkpoint, so a stopped one resumes where it left off, and its output
+holds each row once. The jobs drain what has landed (``availableNow``) and
+return the stored output; :func:`start_crossover` and
+:func:`start_intraday_crossover` keep running instead.
 """
 
 from __future__ import annotations
@@ -13,13 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.columns import price_units, trade_message, utc_date
 from tidemark.operators import ticks as tick_ops
 from tidemark.plans import crossover as xo
 from tidemark.sources import bars as vendor
 from tidemark.sources import feed, store, tables
-from tidemark.streaming.stateful import keyed_events
+from tidemark.streaming import live
 
 DECISION_COLUMNS = ("symbol", "bar_date", "close", "sma_fast", "sma_slow", "cmp", "regime", "action")
 
@@ -49,16 +50,15 @@ def drain_to_table(df: DataFrame, path: str, checkpoint: str, partition_by: tupl
     writer.trigger(availableNow=True).start(path).awaitTermination()
 
 
-def drain_with(df: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
+def start_with(df: DataFrame, handler, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Start ``foreachBatch(handler)``: on what is available now, or on what has landed ``every`` so often until stopped."""
+    writer = df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handler)
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+
+
+def drain_with(df: DataFrame, handler, checkpoint: str) -> None:
     """Process everything available now through ``foreachBatch(handler)``, then stop."""
-    (
-        df.writeStream.option("checkpointLocation", checkpoint)
-        .outputMode(output_mode)
-        .foreachBatch(handler)
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
+    start_with(df, handler, checkpoint).awaitTermination()
 
 
 # ---------------------------------------------------------------- live feed
@@ -81,50 +81,40 @@ def accepted_stream(payloads: DataFrame) -> DataFrame:
     return feed.accepted_rows(decoded_stream(payloads))
 
 
-def live_events(accepted: DataFrame, history: DataFrame | None, seed_first: bool = False) -> DataFrame:
-    """State-machine events of accepted live bars taken per symbol in (received_at, payload_id) order."""
-    return keyed_events(
-        accepted,
-        k1=F.unix_date("bar_date"),
-        k2=F.lit(None).cast("long"),
-        price=F.col("close"),
-        arrival=[F.unix_micros("received_at"), F.col("payload_id")],
-        row_id=F.col("payload_id"),
-        history=history,
-        seed_first=seed_first,
+def live_rows(accepted: DataFrame) -> DataFrame:
+    """Accepted live bars to be taken per symbol in (received_at, payload_id) order."""
+    return accepted.select(
+        "symbol",
+        F.unix_date("bar_date").cast("bigint").alias("k1"),
+        F.lit(0).cast("bigint").alias("k2"),
+        F.col("close").alias("price"),
+        F.unix_micros("received_at").alias("a"),
+        F.col("payload_id").alias("b"),
+        F.lit(0).cast("bigint").alias("c"),
+        F.col("payload_id").alias("row_id"),
     )
 
 
-def taken_bars(events: DataFrame) -> DataFrame:
-    return events.where(F.col("kind") == "taken").select(
-        "symbol",
-        F.date_from_unix_date(F.col("k1").cast("int")).alias("bar_date"),
-        F.col("price").alias("close"),
-        F.timestamp_micros("arrived_us").alias("received_at"),
-    )
+def _day(key: str):
+    return F.date_from_unix_date(F.col(key).cast("int"))
 
 
-def decisions(events: DataFrame) -> DataFrame:
-    return events.where(F.col("kind") == "taken").select(
-        "symbol",
-        F.date_from_unix_date(F.col("k1").cast("int")).alias("bar_date"),
-        F.col("price").alias("close"),
-        "sma_fast",
-        "sma_slow",
-        "cmp",
-        "regime",
-        "action",
-    )
+def taken_bars(taken: DataFrame) -> DataFrame:
+    return taken.select("symbol", _day("k1").alias("bar_date"), F.col("price").alias("close"), F.timestamp_micros("a").alias("received_at"))
+
 
+def decisions(taken: DataFrame) -> DataFrame:
+    return taken.withColumns({"bar_date": _day("k1"), "close": F.col("price")}).select(*DECISION_COLUMNS)
 
-def late_rows(events: DataFrame) -> DataFrame:
-    return events.where(F.col("kind") == "late").select(
+
+def late_rows(late: DataFrame) -> DataFrame:
+    return late.select(
         F.col("row_id").alias("payload_id"),
         "symbol",
-        F.date_from_unix_date(F.col("k1").cast("int")).alias("bar_date"),
+        _day("k1").alias("bar_date"),
         F.col("price").alias("close"),
-        F.timestamp_micros("arrived_us").alias("received_at"),
-        F.date_from_unix_date(F.col("last_k1").cast("int")).alias("last_taken_date"),
+        F.timestamp_micros("a").alias("received_at"),
+        _day("last_k1").alias("last_taken_date"),
     )
 
 
@@ -164,34 +154,24 @@ def live_window(accepted: DataFrame, cutoff: str, end: str) -> DataFrame:
 # ---------------------------------------------------------------- ticks
 
 
-def tick_events(ticks: DataFrame) -> DataFrame:
-    """State-machine events of priced ticks taken per symbol in (received_at, ts, seq) order."""
-    priced = ticks.where(F.col("price").isNotNull())
-    return keyed_events(
-        priced,
-        k1=F.unix_micros("ts"),
-        k2=F.col("seq"),
-        price=F.col("price"),
-        arrival=[F.unix_micros("received_at"), F.unix_micros("ts"), F.col("seq")],
-        row_id=F.col("seq"),
-        seed_first=True,
-    )
-
-
-def tick_decisions(events: DataFrame) -> DataFrame:
-    return events.where(F.col("kind") == "taken").select(
+def tick_rows(ticks: DataFrame) -> DataFrame:
+    """Priced ticks to be taken per symbol in (received_at, ts, seq) order."""
+    return ticks.where(F.col("price").isNotNull()).select(
         "symbol",
-        F.col("k2").alias("seq"),
-        F.timestamp_micros("k1").alias("ts"),
+        F.unix_micros("ts").alias("k1"),
+        F.col("seq").alias("k2"),
         "price",
-        "sma_fast",
-        "sma_slow",
-        "cmp",
-        "regime",
-        "action",
+        F.unix_micros("received_at").alias("a"),
+        F.unix_micros("ts").alias("b"),
+        F.col("seq").alias("c"),
+        F.col("seq").alias("row_id"),
     )
 
 
+def tick_decisions(taken: DataFrame) -> DataFrame:
+    return taken.withColumns({"seq": F.col("k2"), "ts": F.timestamp_micros("k1")}).select(*xo.INTRADAY_COLUMNS)
+
+
 UNIQUE_TICK_SCHEMA = T.StructType(
     [
         T.StructField("symbol", T.StringType()),
@@ -336,84 +316,81 @@ def feed_stream_ingest(spark: SparkSession, tables_dir: str, run_dir: str | None
 
 
 def stream_bars(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Live bars as taken: each one dated after all that its symbol had before."""
     run = store.new_run_dir(spark, "stream_bars", run_dir)
-    events = live_events(accepted_stream(_source(spark, tables_dir, "feed_payloads")), None)
-    drain_to_table(taken_bars(events), run + "/bars", run + "/_checkpoint")
-    return spark.read.parquet(run + "/bars")
+    handler = live.batch_writer(run, lambda batch: live_rows(accepted_stream(batch)))
+    drain_with(_source(spark, tables_dir, "feed_payloads"), handler, run + "/_checkpoint")
+    return taken_bars(live.stored(spark, run, "taken"))
 
 
-def _crossover_events(spark, tables_dir, start, cutoff, end, run) -> DataFrame:
-    history = _history(spark, tables_dir, start, cutoff, run)
-    live = live_window(accepted_stream(_source(spark, tables_dir, "feed_payloads")), cutoff, end)
-    return live_events(live, history)
-
-
-def stream_crossover(
+def start_crossover(
     spark: SparkSession,
     tables_dir: str,
+    run_dir: str,
+    every: str | None = None,
     start: str = "2023-10-01",
     cutoff: str = "2023-12-31",
     end: str = "2025-08-22",
-    run_dir: str | None = None,
-) -> DataFrame:
-    run = store.new_run_dir(spark, "stream_crossover", run_dir)
-    events = _crossover_events(spark, tables_dir, start, cutoff, end, run)
-    drain_to_table(decisions(events), run + "/signals", run + "/_checkpoint")
-    return spark.read.parquet(run + "/signals").select(*DECISION_COLUMNS)
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Start the live crossover: payloads dated after ``cutoff`` up to ``end`` go on from the history before.
 
+    With ``every`` (such as ``"1 minute"``) it keeps looking for new payloads
+    until it is stopped; ``decisions(live.stored(spark, run_dir, "taken"))``
+    shows what it has decided so far.
+    """
+    clean = vendor.clean_closes(tables.read_daily_bars(spark, tables_dir))
+    history = xo.prepared_history(clean, tables.read_instruments(spark, tables_dir), start, cutoff)
+    tail = store.store_once(spark, live.history_tail(history), run_dir + "/history")
+    handler = live.batch_writer(run_dir, lambda batch: live_rows(live_window(accepted_stream(batch), cutoff, end)), tail)
+    source = _source(spark, tables_dir, "feed_payloads", max_files_per_trigger)
+    return start_with(source, handler, run_dir + "/_checkpoint", every)
 
-def stream_sma(
-    spark: SparkSession,
-    tables_dir: str,
-    start: str = "2023-10-01",
-    cutoff: str = "2023-12-31",
-    end: str = "2025-08-22",
-    run_dir: str | None = None,
-) -> DataFrame:
-    run = store.new_run_dir(spark, "stream_sma", run_dir)
-    events = _crossover_events(spark, tables_dir, start, cutoff, end, run)
-    drain_to_table(decisions(events).select(*DECISION_COLUMNS[:6]), run + "/indicators", run + "/_checkpoint")
-    return spark.read.parquet(run + "/indicators").select(*DECISION_COLUMNS[:6])
 
+def start_intraday_crossover(
+    spark: SparkSession, tables_dir: str, run_dir: str, every: str | None = None, max_files_per_trigger: int | None = None
+) -> StreamingQuery:
+    """Start the crossover on arriving ticks; ``every`` and the stored result are as in :func:`start_crossover`."""
+    source = _source(spark, tables_dir, "quote_ticks", max_files_per_trigger)
+    return start_with(source, live.batch_writer(run_dir, tick_rows, seed_first=True), run_dir + "/_checkpoint", every)
 
-def stream_trade_alerts(
-    spark: SparkSession,
-    tables_dir: str,
-    start: str = "2023-10-01",
-    cutoff: str = "2023-12-31",
-    end: str = "2025-08-22",
-    run_dir: str | None = None,
-) -> DataFrame:
-    run = store.new_run_dir(spark, "stream_trade_alerts", run_dir)
-    events = _crossover_events(spark, tables_dir, start, cutoff, end, run)
-    alerts = decisions(events).where(F.col("action").isin("buy", "sell")).select(
-        "symbol", "bar_date", trade_message("action", "bar_date", "symbol").alias("message")
-    )
-    drain_to_table(alerts, run + "/alerts", run + "/_checkpoint")
-    return spark.read.parquet(run + "/alerts").select("symbol", "bar_date", "message")
 
+def _crossover_run(spark: SparkSession, tables_dir: str, job: str, run_dir: str | None) -> str:
+    run = store.new_run_dir(spark, job, run_dir)
+    start_crossover(spark, tables_dir, run).awaitTermination()
+    return run
 
-def stream_late_quarantine(
-    spark: SparkSession,
-    tables_dir: str,
-    start: str = "2023-10-01",
-    cutoff: str = "2023-12-31",
-    end: str = "2025-08-22",
-    run_dir: str | None = None,
-) -> DataFrame:
-    run = store.new_run_dir(spark, "stream_late_quarantine", run_dir)
-    events = _crossover_events(spark, tables_dir, start, cutoff, end, run)
-    drain_to_table(late_rows(events), run + "/late", run + "/_checkpoint")
-    return spark.read.parquet(run + "/late").select(
-        "payload_id", "symbol", "bar_date", "close", "received_at", "last_taken_date"
-    )
+
+def stream_crossover(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """One decision per symbol and live day, as taken."""
+    run = _crossover_run(spark, tables_dir, "stream_crossover", run_dir)
+    return decisions(live.stored(spark, run, "taken"))
+
+
+def stream_sma(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Both averages of each live day, as taken."""
+    run = _crossover_run(spark, tables_dir, "stream_sma", run_dir)
+    return decisions(live.stored(spark, run, "taken")).select(*DECISION_COLUMNS[:6])
+
+
+def stream_trade_alerts(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """A message for each buy and sell."""
+    run = _crossover_run(spark, tables_dir, "stream_trade_alerts", run_dir)
+    trades = decisions(live.stored(spark, run, "taken")).where(F.col("action").isin("buy", "sell"))
+    return trades.select("symbol", "bar_date", trade_message("action", "bar_date", "symbol").alias("message"))
+
+
+def stream_late_quarantine(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Live bars that came too late or repeat a day, with the last day taken before them."""
+    run = _crossover_run(spark, tables_dir, "stream_late_quarantine", run_dir)
+    return late_rows(live.stored(spark, run, "late"))
 
 
 def stream_intraday_crossover(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """One decision per tick taken, but for each symbol's first."""
     run = store.new_run_dir(spark, "stream_intraday_crossover", run_dir)
-    events = tick_events(_source(spark, tables_dir, "quote_ticks"))
-    drain_to_table(tick_decisions(events), run + "/signals", run + "/_checkpoint")
-    return spark.read.parquet(run + "/signals").select(*xo.INTRADAY_COLUMNS)
+    start_intraday_crossover(spark, tables_dir, run).awaitTermination()
+    return tick_decisions(live.stored(spark, run, "taken"))
 
 
 def stream_tick_dedup(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:

@@ -28,6 +28,15 @@ def basket_members(instruments: DataFrame) -> DataFrame:
     return resolved.join(sizes, "basket").select("symbol", "basket", "members")
 
 
+def symbols_with_baskets(instruments: DataFrame, symbols: tuple[str, ...]) -> list[str]:
+    """The listed symbols and all other members of their baskets, which decide when their days are complete."""
+    resolved = basket_members(instruments).select("symbol", "basket")
+    wanted = resolved.where(F.col("symbol").isin(list(symbols))).select("basket").distinct()
+    found = resolved.join(wanted, "basket", "left_semi").collect()
+    # An unlisted symbol named like a basket belongs to it.
+    return sorted({*symbols, *(r.symbol for r in found), *(r.basket for r in found)})
+
+
 def with_basket(df: DataFrame, instruments: DataFrame) -> DataFrame:
     """Add ``basket`` to rows keyed by symbol: the listed basket, else the symbol itself.
 

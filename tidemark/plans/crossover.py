@@ -29,6 +29,8 @@ from tidemark.operators.ordered import move_code, seed_code
 from tidemark.sources.bars import bars_in_range
 
 HISTORY_ROWS = 40
+FAST_CHOICES = (5, 11, 21)
+SLOW_CHOICES = (41, 61, 101)
 
 _UNBOUNDED = Window.unboundedPreceding
 
@@ -262,12 +264,11 @@ def _pair_codes(seed: Column, pairs: list[tuple[int, int]]) -> dict[str, Column]
     return codes
 
 
-def window_sweep(
-    clean: DataFrame,
-    fast_choices: tuple[int, ...] = (5, 11, 21),
-    slow_choices: tuple[int, ...] = (41, 61, 101),
-) -> DataFrame:
-    """Buy and sell counts per symbol for every (fast, slow) frame pair.
+def pair_regimes(clean: DataFrame, fast_choices: tuple[int, ...], slow_choices: tuple[int, ...]) -> DataFrame:
+    """Regime and action of every bar for every (fast, slow) frame pair, each series' first row as seed.
+
+    Also has ``_before`` (the regime code before the row), ``close`` and
+    ``_previous`` (the close of the row before).
 
     All frame sums come from one per-symbol sort; the pairs are then exploded
     into rows so one windowed pass over ``(symbol, fast, slow)`` carries every
@@ -283,6 +284,8 @@ def window_sweep(
     base = clean.select(
         "symbol",
         "bar_date",
+        "close",
+        F.lag("close").over(w).alias("_previous"),
         F.row_number().over(w).alias("_rn"),
         *[v.alias(f"_s{n}") for n, (v, _) in sums.items()],
         *[c.alias(f"_n{n}") for n, (_, c) in sums.items()],
@@ -298,13 +301,21 @@ def window_sweep(
             for s in slow_choices
         ]
     )
-    long = base.select("symbol", "bar_date", "_rn", F.explode(pairs).alias("p")).select(
-        "symbol", "bar_date", "_rn", "p.fast_rows", "p.slow_rows", "p.cmp"
+    long = base.select("symbol", "bar_date", "close", "_previous", "_rn", F.explode(pairs).alias("p")).select(
+        "symbol", "bar_date", "close", "_previous", "_rn", "p.fast_rows", "p.slow_rows", "p.cmp"
     )
-    keys = ("symbol", "fast_rows", "slow_rows")
     code = F.when(F.col("_rn") == 1, seed_code(F.col("cmp"))).otherwise(move_code(F.col("cmp")))
-    decided = indicators.with_regimes(long, code, keys=keys)
-    return decided.groupBy(*keys).agg(
+    return indicators.with_regimes(long, code, keys=("symbol", "fast_rows", "slow_rows"))
+
+
+def window_sweep(
+    clean: DataFrame,
+    fast_choices: tuple[int, ...] = FAST_CHOICES,
+    slow_choices: tuple[int, ...] = SLOW_CHOICES,
+) -> DataFrame:
+    """Buy and sell counts per symbol for every (fast, slow) frame pair."""
+    decided = pair_regimes(clean, fast_choices, slow_choices)
+    return decided.groupBy("symbol", "fast_rows", "slow_rows").agg(
         F.count(F.when(F.col("action") == "buy", 1)).alias("buys"),
         F.count(F.when(F.col("action") == "sell", 1)).alias("sells"),
     )
@@ -355,8 +366,8 @@ def intraday_current_regimes(
 
 def intraday_window_sweep(
     clean_ticks: DataFrame,
-    fast_choices: tuple[int, ...] = (5, 11, 21),
-    slow_choices: tuple[int, ...] = (41, 61, 101),
+    fast_choices: tuple[int, ...] = FAST_CHOICES,
+    slow_choices: tuple[int, ...] = SLOW_CHOICES,
     block_rows: int = ordered.DEFAULT_BLOCK_ROWS,
     stage=None,
 ) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import align, indicators, series, ticks
 from tidemark.plans import crossover as xo
+from tidemark.plans import evaluation
 from tidemark.sources import bars as vendor
 from tidemark.sources import feed, store, tables
 
@@ -355,6 +356,51 @@ def crossover_decisions(
     return xo.crossover_job(clean, _live(spark, tables_dir), instruments, start, cutoff, end)
 
 
+def crossover_for_symbols(
+    spark: SparkSession,
+    tables_dir: str,
+    symbols: tuple[str, ...] = ("QZV", "FYYB"),
+    start: str = HISTORY_START,
+    cutoff: str = HISTORY_CUTOFF,
+    end: str = LIVE_END,
+) -> DataFrame:
+    """The job's decisions for a list of symbols, reading only their own and their baskets' prices."""
+    clean, instruments = _job_inputs(spark, tables_dir)
+    needed = F.col("symbol").isin(align.symbols_with_baskets(instruments, symbols))
+    decided = xo.crossover_job(clean.where(needed), _live(spark, tables_dir).where(needed), instruments, start, cutoff, end)
+    return decided.where(F.col("symbol").isin(list(symbols)))
+
+
+def crossover_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What following the job's recommendations would have earned, day by day."""
+    return evaluation.crossover_backtest(crossover_decisions(spark, tables_dir))
+
+
+def walk_forward_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each symbol's best frame pair of the year before, and its gain in the year."""
+    return evaluation.walk_forward_sweep(series.bars_upsert(_clean_closes(spark, tables_dir), _live(spark, tables_dir)))
+
+
+def live_decisions(
+    spark: SparkSession,
+    tables_dir: str,
+    start: str = HISTORY_START,
+    cutoff: str = HISTORY_CUTOFF,
+    end: str = LIVE_END,
+) -> DataFrame:
+    """The decisions as given live, on the prices known when each basket day was complete."""
+    clean, instruments = _job_inputs(spark, tables_dir)
+    after = F.date_add(F.lit(cutoff).cast("date"), 1)
+    accepted = _accepted(spark, tables_dir).where(F.col("bar_date").between(after, F.lit(end).cast("date")))
+    known = evaluation.prices_as_known(accepted, align.basket_members(instruments))
+    return xo.decide_live(xo.prepared_history(clean, instruments, start, cutoff), known)
+
+
+def signal_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recommendations given live that late or corrected prices would have changed."""
+    return evaluation.signal_restatements(live_decisions(spark, tables_dir), crossover_decisions(spark, tables_dir))
+
+
 def signal_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return xo.signal_messages(crossover_decisions(spark, tables_dir))
 

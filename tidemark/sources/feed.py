@@ -1,9 +1,9 @@
 """Landed live-feed payloads: decoding, quarantine and the accepted live bars.
 
 Each payload is JSON text that normally reads ``{"symbol", "date", "close"}``.
-Decoding runs entirely in the JVM: ``try_parse_json`` gives a VARIANT whose
-field types can be inspected, so a JSON number, a numeric string, ``null`` and
-a boolean are told apart without a Python UDF.
+Decoding runs entirely in the JVM: fields are read as VARIANT values whose
+types can be inspected, so a JSON number, a numeric string, ``null`` and a
+boolean are told apart without a Python UDF.
 """
 
 from __future__ import annotations
@@ -19,32 +19,36 @@ REJECT_REASONS = ("malformed", "missing_symbol", "bad_time", "bad_price")
 
 _DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 _ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_PAIR = "array<struct<symbol:variant,date:variant,close:variant,mark:string>>"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _EDGE_SPACE = r"^\s+|\s+$"
 
 
 def _with_fields(payloads: DataFrame) -> DataFrame:
     """Add typed candidate values and validity flags of the ``payload`` column.
 
-    The JSON is parsed once into a VARIANT column and each field extracted
-    once in its own projection; the optimizer does not inline an expensive
-    expression that later steps reference several times.
+    The JSON is parsed once, and each field extracted once in its own
+    projection; the optimizer does not inline an expensive expression that
+    later steps reference several times.
 
-    The parser stops after a first complete value and ignores what follows, so
-    the text is parsed as an object's field and as an array's element: only
-    text that is one value as a whole is valid in both places.
+    The parser stops after a first complete value and ignores what follows. So
+    the text is parsed as the first element of an array whose second element
+    is a hash of the text: only text that is one value as a whole leaves
+    exactly these two. Of repeated fields the last one counts.
     """
+    mark = F.xxhash64("payload").cast("string")
     parsed = payloads.select(
         "*",
-        F.try_variant_get(F.try_parse_json(F.concat(F.lit('{"v":'), "payload", F.lit("}"))), "$.v", "variant").alias("_v"),
-        F.schema_of_variant(F.try_parse_json(F.concat(F.lit("["), "payload", F.lit("]")))).alias("_at"),
+        mark.alias("_mark"),
+        F.from_json(F.concat(F.lit("["), "payload", F.lit(',{"mark":"'), mark, F.lit('"}]')), _PAIR, _STRICT).alias("_p"),
     )
     fields = parsed.select(
         "*",
-        F.schema_of_variant("_v").alias("_vt"),
-        F.try_variant_get("_v", "$.symbol", "variant").alias("_sv"),
-        F.try_variant_get("_v", "$.date", "variant").alias("_dv"),
-        F.try_variant_get("_v", "$.close", "variant").alias("_cv"),
-    ).drop("_v")
+        ((F.size("_p") == 2) & F.col("_p")[0].isNotNull() & (F.col("_p")[1]["mark"] == F.col("_mark"))).alias("_is_object"),
+        F.col("_p")[0]["symbol"].alias("_sv"),
+        F.col("_p")[0]["date"].alias("_dv"),
+        F.col("_p")[0]["close"].alias("_cv"),
+    ).drop("_p", "_mark")
     typed = fields.select(
         "*",
         F.schema_of_variant("_sv").alias("_st"),
@@ -60,7 +64,6 @@ def _with_fields(payloads: DataFrame) -> DataFrame:
     is_numeric_text = (ct == "STRING") & (F.col("_c").rlike(_DECIMAL_TEXT) | (F.col("_c") == "NaN"))
     flagged = typed.select(
         "*",
-        (F.col("_vt").startswith("OBJECT") & F.col("_at").startswith("ARRAY<OBJECT")).alias("_is_object"),
         (F.col("_st") == "STRING").alias("_sym_is_string"),
         F.regexp_replace("_s", _EDGE_SPACE, "").alias("_sym_trim"),
         F.when(
@@ -70,7 +73,7 @@ def _with_fields(payloads: DataFrame) -> DataFrame:
         (ct.isNull() | (ct == "VOID") | is_number | is_numeric_text).alias("_close_ok"),
         F.when(is_number | is_numeric_text, nan_to_null("_cd")).alias("_close"),
     )
-    return flagged.drop("_vt", "_at", "_st", "_dt", "_d", "_ct", "_c", "_cd")
+    return flagged.drop("_st", "_dt", "_d", "_ct", "_c", "_cd")
 
 
 def decode_payloads(payloads: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ from fractions import Fraction
 
 from pyspark.sql import types as T
 
+import pytest
+
 from tidemark.plans import incremental
 from tidemark.sources import store
 
@@ -103,3 +105,31 @@ def test_resumes_without_duplicates_and_matches_replay(spark):
         assert (r["cmp"], r["regime"], r["action"]) == (cmp, regime, action), r
     actions = {r["action"] for r in got}
     assert {"buy", "sell"} <= actions
+
+
+def test_a_half_stored_day_is_done_again(spark, scratch):
+    """The made-up crash stores one symbol's rows of the last day and then stops."""
+    history = spark.createDataFrame(_history(), STATE_SCHEMA)
+    live = store.write_and_reread(spark, spark.createDataFrame(_bars(), BAR_SCHEMA), scratch + "/live", ("bar_date",))
+    whole, cut = scratch + "/whole", scratch + "/cut"
+    incremental.run_days(spark, live, history, whole, CUTOFF.isoformat())
+
+    write, days = store.write_table, []
+
+    def crashing(df, path, *args, **how):
+        days.append(path)
+        if len(days) == 4:
+            write(df.limit(1), path)
+            raise OSError("stopped")
+        write(df, path, *args, **how)
+
+    store.write_table = crashing
+    try:
+        with pytest.raises(OSError):
+            incremental.run_days(spark, live, history, cut, CUTOFF.isoformat())
+    finally:
+        store.write_table = write
+    assert incremental.logged_days(spark, cut) == [CUTOFF, *DAYS[:2]]
+    incremental.run_days(spark, live, history, cut, CUTOFF.isoformat())
+    rows = lambda log: sorted(map(str, incremental.decisions(spark, log).collect()))
+    assert rows(cut) == rows(whole) and len(rows(whole)) == len(_bars())

@@ -198,3 +198,33 @@ def next_fetch_windows(clean: DataFrame, steps: int = 600, first_offset: int = 1
         F.date_add(col("_l"), F.col("_k") + first_offset).alias("start_date"),
         F.date_add(col("_l"), F.col("_k") + first_offset + 1).alias("end_date"),
     )
+
+
+def backfill_requests(bars: DataFrame, instruments: DataFrame, start: str, end: str, limit: int = 40) -> DataFrame:
+    """The fewest requests of at most ``limit`` calendar days that cover every missing weekday of each instrument.
+
+    A day is missing from the later of ``start`` and the listing date to
+    ``end`` if ``bars`` has no close for it. Each request begins at the first
+    missing day not yet covered, since no request could cover that day and
+    reach farther, and ends at the last missing day that it covers. The days of
+    a symbol are folded in date order; their number is bounded by the calendar.
+    """
+    first, last = F.greatest(F.lit(start).cast("date"), "listed_on"), F.lit(end).cast("date")
+    span = instruments.select("symbol", first.alias("_a")).where(F.col("_a") <= last)
+    days = span.select("symbol", F.explode(F.sequence("_a", last)).alias("bar_date")).where(F.dayofweek("bar_date").between(2, 6))
+    priced = bars.where(F.col("close").isNotNull()).select("symbol", "bar_date")
+    missing = days.join(priced, ["symbol", "bar_date"], "left_anti")
+    listed = missing.groupBy("symbol").agg(F.array_sort(F.collect_list("bar_date")).alias("days"))
+    # Each day next to the start of the request that covers it.
+    starts = F.aggregate(
+        "days",
+        F.array().cast("array<date>"),
+        lambda done, day: F.concat(
+            done,
+            F.array(F.when((F.size(done) > 0) & (day < F.date_add(F.try_element_at(done, F.lit(-1)), limit)), F.try_element_at(done, F.lit(-1))).otherwise(day)),
+        ),
+    )
+    covered = listed.select("symbol", F.explode(F.arrays_zip("days", starts.alias("starts"))).alias("d"))
+    return covered.groupBy("symbol", F.col("d.starts").alias("start_date")).agg(
+        F.max("d.days").alias("end_date"), F.count(F.lit(1)).alias("missing_days")
+    )

@@ -273,6 +273,14 @@ def bars_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return again
 
 
+def backfill_requests(
+    spark: SparkSession, tables_dir: str, start: str = "2019-01-01", end: str = LIVE_END, limit: int = 40
+) -> DataFrame:
+    """The fewest vendor requests that fetch every missing daily price of every listed symbol."""
+    bars = series.bars_upsert(_clean_closes(spark, tables_dir), _live(spark, tables_dir))
+    return align.backfill_requests(bars, tables.read_instruments(spark, tables_dir), start, end, limit)
+
+
 def append_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     history = last_n_bars(spark, tables_dir).withColumn("origin", F.lit("history"))
     live = _accepted(spark, tables_dir).select("symbol", "bar_date", "close", F.lit("live").alias("origin"))

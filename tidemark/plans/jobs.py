@@ -18,7 +18,7 @@ from tidemark.operators import align, indicators, series, ticks
 from tidemark.plans import crossover as xo
 from tidemark.plans import evaluation
 from tidemark.sources import bars as vendor
-from tidemark.sources import feed, store, tables
+from tidemark.sources import feed, partitions, store, tables
 
 HISTORY_START = "2023-10-01"
 HISTORY_CUTOFF = "2023-12-31"
@@ -261,16 +261,25 @@ def basket_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return align.basket_completeness(_live(spark, tables_dir), members)
 
 
-def bars_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert live bars into the stored clean bars, twice, and check the rerun changed nothing."""
-    run = store.new_run_dir(spark, "bars_upsert")
-    base = store.write_and_reread(spark, _clean_closes(spark, tables_dir), run + "/bars-0")
-    live = _live(spark, tables_dir)
-    merged = store.write_and_reread(spark, series.bars_upsert(base, live), run + "/bars-1")
-    again = store.write_and_reread(spark, series.bars_upsert(merged, live), run + "/bars-2")
-    if again.exceptAll(merged).limit(1).count() or merged.exceptAll(again).limit(1).count():
-        raise RuntimeError("a repeated upsert changed the bars table")
-    return again
+BAR_TABLE = "symbol string, bar_date date, close double, source string"
+TRADE_TABLE = "symbol string, bar_date date, action string"
+
+
+def bars_upsert(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Merge the live bars into the stored bars table, year by year, and return the table.
+
+    A table that isn't there yet begins with the clean history. With
+    ``run_dir``, a later call updates that folder's table: it reads only the
+    years that have live bars, and writes only those that change.
+    """
+    path, live = store.new_run_dir(spark, "bars_upsert", run_dir), _live(spark, tables_dir)
+    if not store.exists(spark, f"{path}/versions"):
+        history = _clean_closes(spark, tables_dir).withColumn("source", F.lit("history"))
+        partitions.update(spark, path, history, "year(bar_date)", BAR_TABLE)
+    years = [str(r[0]) for r in live.select(F.year("bar_date")).distinct().collect()]
+    merged = series.bars_upsert(partitions.read(spark, path, BAR_TABLE, years), live)
+    partitions.update(spark, path, merged, "year(bar_date)", BAR_TABLE, among=years)
+    return partitions.read(spark, path, BAR_TABLE)
 
 
 def backfill_requests(
@@ -435,22 +444,19 @@ def current_regimes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return xo.current_regimes(crossover_decisions(spark, tables_dir), seed)
 
 
-def signal_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the job's trades partitioned by year, rewrite them once, and check the read-back.
+def signal_sink(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Store the job's trades by year, replacing those stored before, and return the table.
 
-    The rewrite overwrites the table this run wrote, so it replaces rather
-    than duplicates; the check compares both directions with ``exceptAll``.
+    With ``run_dir``, a later call updates that folder's table and writes only
+    the years that change. What was stored is compared with the trades.
     """
-    trades = xo.trades(crossover_decisions(spark, tables_dir))
-    path = store.new_run_dir(spark, "signal_sink") + "/trades"
-    staged = store.write_and_reread(spark, trades.withColumn("year", F.year("bar_date")), path + "-staged", ("year",))
-    store.write_table(staged, path, ("year",))
-    store.write_table(staged, path, ("year",), mode="overwrite")
-    back = store.read_table(spark, path).select("symbol", "bar_date", "action")
-    expected = staged.select("symbol", "bar_date", "action")
-    if back.exceptAll(expected).limit(1).count() or expected.exceptAll(back).limit(1).count():
+    path = store.new_run_dir(spark, "signal_sink", run_dir)
+    trades = xo.trades(crossover_decisions(spark, tables_dir)).persist()
+    partitions.update(spark, path, trades, "year(bar_date)", TRADE_TABLE)
+    if partitions.update(spark, path, trades, "year(bar_date)", TRADE_TABLE):
         raise RuntimeError("trades table does not read back unchanged")
-    return back
+    trades.unpersist()
+    return partitions.read(spark, path, TRADE_TABLE)
 
 
 # ---------------------------------------------------------------- ticks

@@ -318,7 +318,7 @@ def feed_stream_ingest(spark: SparkSession, tables_dir: str, run_dir: str | None
 def stream_bars(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Live bars as taken: each one dated after all that its symbol had before."""
     run = store.new_run_dir(spark, "stream_bars", run_dir)
-    handler = live.batch_writer(run, lambda batch: live_rows(accepted_stream(batch)))
+    handler = live.batch_writer(run, lambda batch: live_rows(accepted_stream(batch)), store_input=True)
     drain_with(_source(spark, tables_dir, "feed_payloads"), handler, run + "/_checkpoint")
     return taken_bars(live.stored(spark, run, "taken"))
 
@@ -342,7 +342,7 @@ def start_crossover(
     clean = vendor.clean_closes(tables.read_daily_bars(spark, tables_dir))
     history = xo.prepared_history(clean, tables.read_instruments(spark, tables_dir), start, cutoff)
     tail = store.store_once(spark, live.history_tail(history), run_dir + "/history")
-    handler = live.batch_writer(run_dir, lambda batch: live_rows(live_window(accepted_stream(batch), cutoff, end)), tail)
+    handler = live.batch_writer(run_dir, lambda batch: live_rows(live_window(accepted_stream(batch), cutoff, end)), tail, store_input=True)
     source = _source(spark, tables_dir, "feed_payloads", max_files_per_trigger)
     return start_with(source, handler, run_dir + "/_checkpoint", every)
 

@@ -92,3 +92,9 @@ def test_empty_table(spark, scratch):
     empty = documents(spark).limit(0)
     assert fingerprints.near_copies(spark, empty, scratch + "/a").count() == 0
     assert fingerprints.keep_one(spark, empty, scratch + "/b").count() == 0
+
+
+def test_keep_one_with_clashing_column_names(spark, scratch):
+    rows = documents(spark).toDF("doc_id", "text", "row").selectExpr("*", "1 AS copies", "2 AS `a.b`", "3 AS mark", "4 AS id")
+    kept = fingerprints.keep_one(spark, rows, scratch)
+    assert kept.columns == rows.columns and sorted(r.doc_id for r in kept.collect()) == [1, 3, 8]

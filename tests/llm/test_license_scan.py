@@ -2,7 +2,6 @@
 
 import re
 
-import pyarrow as pa
 
 from tidemark.llm import license_scan
 
@@ -73,6 +72,5 @@ def test_notice_in_one_long_line(spark):
 
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id int, text string")
-    assert license_scan.template_word_counts(empty, "text", license_scan.TEMPLATES) == {} or True
+    assert not any(license_scan.template_word_counts(empty, "text", license_scan.TEMPLATES).values())
     assert empty.select(license_scan.scan("text", {})).count() == 0
-    assert len(pa.array([])) == 0

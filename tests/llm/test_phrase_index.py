@@ -70,3 +70,11 @@ def test_filter_keeps_clean_rows_and_their_columns(spark, scratch):
     assert sorted(str(r.text) for r in kept.collect()) == ["None", "clean", "clean"]
     assert phrase_index.without_benchmark(spark, docs.limit(0), items, scratch + "/b").count() == 0
     assert phrase_index.without_benchmark(spark, docs, items.limit(0), scratch + "/c").count() == 4
+
+
+def test_documents_without_benchmark_keep_columns_of_any_name(spark, scratch):
+    passage = "one two three four five six seven eight nine ten eleven"
+    docs = spark.createDataFrame([(1, f"so {passage}", 0), (2, "clean", 0), (2, "clean", 0), (3, None, 0)], "doc_id int, text string, `a.b` int")
+    benchmark = spark.createDataFrame([(1, passage)], "item_id int, text string")
+    kept = phrase_index.without_benchmark(spark, docs, benchmark, scratch)
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [2, 2, 3]

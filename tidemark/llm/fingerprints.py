@@ -275,7 +275,7 @@ def keep_one(
     best = rows.groupBy("mark").agg(F.min(first).alias("best")).join(roots, "mark").groupBy("root").agg(F.min("best").alias("best"))
     copies = rows.groupBy("row").agg(F.count(F.lit(1)).alias("copies"))
     kept = best.select(F.col("best.row").alias("row")).distinct().join(copies, "row")
-    kept = store.write_and_reread(spark, kept, f"{run}/kept")
-    single = docs.join(kept.where("copies = 1"), whole == F.col("row"), "left_semi")
-    repeated = docs.join(kept.where("copies > 1"), whole == F.col("row"), "left_semi").dropDuplicates()
+    kept, name = store.write_and_reread(spark, kept, f"{run}/kept"), text.free_name(docs.columns)
+    among = lambda found: docs.join(found.select(F.col("row").alias(name)), whole == F.col(name), "left_semi")
+    single, repeated = among(kept.where("copies = 1")), among(kept.where("copies > 1")).dropDuplicates()
     return single.unionByName(repeated)

@@ -280,8 +280,11 @@ def find_phrases(
 def without_benchmark(
     spark: SparkSession, docs: DataFrame, benchmark: DataFrame, run_dir: str | None = None, text_col: str = "text"
 ) -> DataFrame:
-    """The rows of ``docs`` in which no benchmark window occurs, with all their columns."""
-    name = "_row_of_" + "_".join(docs.columns)
+    """The rows of ``docs`` in which no benchmark window occurs, with all their columns.
+
+    Null and empty texts stay, and so do all copies of a row.
+    """
+    name = text.free_name(docs.columns)
     keyed = docs.withColumn(name, F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]))
     found = find_phrases(spark, keyed, benchmark, run_dir, keys=(name,), text_col=text_col, near_words=0)
     return keyed.join(found.where(F.size("hits") > 0).select(name).distinct(), name, "left_anti").drop(name)

@@ -120,3 +120,8 @@ def key_of(word: str) -> int:
 def phrase_keys(words: str) -> np.ndarray:
     """The keys of space-separated words."""
     return np.array([key_of(x) for x in words.split()], np.uint64)
+
+
+def free_name(columns: list[str]) -> str:
+    """A column name that is longer than all of ``columns``, so that none of them has it."""
+    return "_" * (1 + max(map(len, columns), default=0))

@@ -96,3 +96,27 @@ def test_a_symbol_list_reaches_the_scan_with_its_baskets(spark, data_dir):
     assert "In(symbol, [" in plan
     whole = jobs.crossover_decisions(spark, f"{data_dir}/sf0.001").where("symbol = 'QZV'")
     assert one.count() == whole.count() > 0 and one.exceptAll(whole).count() == 0
+
+
+def test_fills_come_from_the_first_quote_after_the_recommendation(spark):
+    """Made-up quotes around a recommendation given at noon, and one without quotes in time."""
+    at = lambda hours, seconds=0: dt.datetime(2024, 1, 5, 12) + dt.timedelta(hours=hours, seconds=seconds)
+    trades = [("A", D(3), "buy", 10.0, at(0)), ("A", D(9), "sell", 10.0, at(200)), ("B", D(3), "buy", 0.0, at(0))]
+    quotes = [("A", at(0), 1, 1.0), ("A", at(70), 5, None), ("A", at(71), 7, 12.0), ("A", at(71), 6, 11.0), ("A", at(272, 1), 8, 9.0)]
+    quotes += [("B", at(72), 1, 5.0), ("a", at(1), 1, 3.0)]
+    found = evaluation.signal_fills(
+        spark.createDataFrame(trades, "symbol string, bar_date date, action string, close double, given_at timestamp"),
+        spark.createDataFrame(quotes, "symbol string, ts timestamp, seq bigint, price double"),
+    )
+    got = sorted((r.symbol, r.bar_date, r.fill_ts, r.fill_price, r.ratio) for r in found.collect())
+    assert got == [("A", D(3), at(71), 11.0, 1.1), ("A", D(9), None, None, None), ("B", D(3), at(72), 5.0, None)]
+
+
+def test_day_trading_sells_at_the_end_of_the_day(spark):
+    """Made-up decisions: a sell with nothing held, a round trip, and a purchase left open; then days without trades and with a 0."""
+    one = [(10, "sell"), (20, "buy"), (30, "sell"), (25, "buy"), (50, "hold")]
+    rows = [("A", dt.datetime(2024, 1, 1, 9), n, float(p), a) for n, (p, a) in enumerate(one)]
+    rows += [("A", dt.datetime(2024, 1, 2, 9), 9, 5.0, "hold"), ("B", dt.datetime(2024, 1, 1, 9), 1, 4.0, "buy"), ("B", dt.datetime(2024, 1, 1, 9), 2, 0.0, "sell")]
+    found = evaluation.day_trading_backtest(spark.createDataFrame(rows, "symbol string, ts timestamp, seq bigint, price double, action string"))
+    got = {(r.symbol, r.bar_date.day): (r.buys, r.equity and round(r.equity, 9), r.hold_equity) for r in found.collect()}
+    assert got == {("A", 1): (2, 3.0, 5.0), ("A", 2): (0, 1.0, 1.0), ("B", 1): (1, None, None)}

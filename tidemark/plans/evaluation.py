@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.columns import MICROS_PER_DAY, utc_date
 from tidemark.operators import indicators
 from tidemark.plans import crossover as xo
 
@@ -112,6 +113,70 @@ def prices_as_known(accepted: DataFrame, members: DataFrame) -> DataFrame:
     return decided.select("symbol", "bar_date", "close", F.col("_at.received_at").alias("given_at"))
 
 
+def signal_fills(trades: DataFrame, quotes: DataFrame, days: int = 3) -> DataFrame:
+    """The first price after each recommendation at which a trader could have acted on it.
+
+    ``trades`` has ``symbol, bar_date, action, close`` and ``given_at``;
+    ``quotes`` are unique ticks. The fill is the first priced quote, by time and
+    number, after ``given_at`` and at most ``days`` times 24 hours later, or
+    NULL. ``ratio`` compares it with the close that the recommendation was
+    based on. Trades meet quotes by symbol and calendar day, so a busy symbol
+    is spread over its days and only quotes near a trade are compared.
+    """
+    span = F.sequence(F.lit(0), F.lit(days))
+    near = trades.select("symbol", "bar_date", "given_at", F.explode(span).alias("_n")).withColumn(
+        "_day", F.date_add(utc_date("given_at"), F.col("_n"))
+    )
+    priced = quotes.where(F.col("price").isNotNull()).select("symbol", "ts", "seq", "price", utc_date("ts").alias("_day"))
+    wait = F.unix_micros("ts") - F.unix_micros("given_at")
+    reached = near.join(priced, ["symbol", "_day"]).where((wait > 0) & (wait <= days * MICROS_PER_DAY))
+    first = reached.groupBy("symbol", "bar_date").agg(F.min(F.struct("ts", "seq", "price")).alias("fill"))
+    return trades.join(first, ["symbol", "bar_date"], "left").select(
+        "symbol",
+        "bar_date",
+        "action",
+        "close",
+        "given_at",
+        F.col("fill.ts").alias("fill_ts"),
+        F.col("fill.price").alias("fill_price"),
+        F.when(F.col("close") != 0, F.col("fill.price") / F.col("close")).alias("ratio"),
+    )
+
+
+def day_trading_backtest(decisions: DataFrame) -> DataFrame:
+    """What each day's intraday recommendations earn per symbol if nothing is held overnight.
+
+    Each day starts with 1 in cash, as in :func:`crossover_backtest`, and what is
+    held at the end is sold at the day's last price. Buys and sells alternate,
+    so the day's value is the product of the prices sold at over those bought at,
+    leaving out a first sell with nothing held. That is a plain sum of logarithms,
+    so a busy symbol is summed up in parts and never sorted. With a price of 0 or less in the
+    day, ``equity`` and ``hold_equity`` are NULL.
+    """
+    price, action, at = F.col("price"), F.col("action"), F.struct("ts", "seq")
+    trade = F.when(action.isin("buy", "sell"), at)
+    log = F.ln(F.when(price > 0, price))
+    days = decisions.groupBy("symbol", utc_date("ts").alias("bar_date")).agg(
+        F.count(F.when(action == "buy", 1)).alias("buys"),
+        F.coalesce(F.sum(F.when(action == "sell", log).when(action == "buy", -log)), F.lit(0.0)).alias("_sum"),
+        F.min(F.when(trade.isNotNull(), F.struct("ts", "seq", "action", "price"))).alias("_first_trade"),
+        F.max(F.when(trade.isNotNull(), F.struct("ts", "seq", "action", "price"))).alias("_last_trade"),
+        F.min(F.struct("ts", "seq", "price")).alias("_first"),
+        F.max(F.struct("ts", "seq", "price")).alias("_last"),
+        F.min("price").alias("_least"),
+    )
+    positive = lambda c: F.ln(F.when(F.col(c) > 0, F.col(c)))
+    unheld = F.when(F.col("_first_trade.action") == "sell", positive("_first_trade.price")).otherwise(0.0)
+    left = F.when(F.col("_last_trade.action") == "buy", positive("_last.price")).otherwise(0.0)
+    return days.select(
+        "symbol",
+        "bar_date",
+        "buys",
+        F.when(F.col("_least") > 0, F.exp(F.col("_sum") - unheld + left)).alias("equity"),
+        F.when(F.col("_least") > 0, F.col("_last.price") / F.col("_first.price")).alias("hold_equity"),
+    )
+
+
 def signal_restatements(live: DataFrame, final: DataFrame) -> DataFrame:
     """Days on which the decision given live and the one from all prices differ, at least one of them a trade."""
     sides = [

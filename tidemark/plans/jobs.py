@@ -398,6 +398,12 @@ def walk_forward_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.walk_forward_sweep(series.bars_upsert(_clean_closes(spark, tables_dir), _live(spark, tables_dir)))
 
 
+def _known_prices(spark: SparkSession, tables_dir: str, cutoff: str, end: str) -> DataFrame:
+    after = F.date_add(F.lit(cutoff).cast("date"), 1)
+    accepted = _accepted(spark, tables_dir).where(F.col("bar_date").between(after, F.lit(end).cast("date")))
+    return evaluation.prices_as_known(accepted, align.basket_members(tables.read_instruments(spark, tables_dir)))
+
+
 def live_decisions(
     spark: SparkSession,
     tables_dir: str,
@@ -406,11 +412,14 @@ def live_decisions(
     end: str = LIVE_END,
 ) -> DataFrame:
     """The decisions as given live, on the prices known when each basket day was complete."""
-    clean, instruments = _job_inputs(spark, tables_dir)
-    after = F.date_add(F.lit(cutoff).cast("date"), 1)
-    accepted = _accepted(spark, tables_dir).where(F.col("bar_date").between(after, F.lit(end).cast("date")))
-    known = evaluation.prices_as_known(accepted, align.basket_members(instruments))
-    return xo.decide_live(xo.prepared_history(clean, instruments, start, cutoff), known)
+    return xo.decide_live(prepared_history(spark, tables_dir, start, cutoff), _known_prices(spark, tables_dir, cutoff, end))
+
+
+def signal_fills(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first price that could be had after each recommendation given live."""
+    given = _known_prices(spark, tables_dir, HISTORY_CUTOFF, LIVE_END).select("symbol", "bar_date", "given_at")
+    trades = live_decisions(spark, tables_dir).where(F.col("action").isin("buy", "sell")).join(given, ["symbol", "bar_date"])
+    return evaluation.signal_fills(trades, ticks.tick_dedup(tables.read_quote_ticks(spark, tables_dir)))
 
 
 def signal_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.functions.columns import price_units, trade_message, utc_date
 from tidemark.operators import ticks as tick_ops
 from tidemark.plans import crossover as xo
+from tidemark.plans import evaluation
 from tidemark.sources import bars as vendor
 from tidemark.sources import feed, store, tables
 from tidemark.streaming import live
@@ -393,6 +394,11 @@ def stream_intraday_crossover(spark: SparkSession, tables_dir: str, run_dir: str
     return tick_decisions(live.stored(spark, run, "taken"))
 
 
+def day_trading_backtest(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """What day trading on the intraday stream's decisions would have earned per symbol and day."""
+    return evaluation.day_trading_backtest(stream_intraday_crossover(spark, tables_dir, run_dir))
+
+
 def stream_tick_dedup(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     run = store.new_run_dir(spark, "stream_tick_dedup", run_dir)
     path = run + "/ticks"

@@ -38,7 +38,7 @@ def plain_collocations(docs, least, covered=80, best=2000):
 
 def made_up(seed, n):
     rng = random.Random(seed)
-    words = ["New", "york", "the", "the", "of", "é", "ß-x", "a\x1cb", "City", "to", "be", "or", "not"]
+    words = ["New", "york", "the", "the", "of", "é", "ß-x", "a\x1cb", "City", "to", "be", "de", "en", "und"]
     ends = [" ", " ", " ", "  ", "\t", ". ", "\n", ",", " ? "]
     docs = [(rng.choice(["en", "de", None]), "".join(rng.choice(words) + rng.choice(ends) for _ in range(rng.randint(0, 40)))) for _ in range(n)]
     return docs + [("en", None), ("en", ""), (None, " . "), ("und", "New York City")] + [("fr", "only in copies, to be sure")] * 9

@@ -76,7 +76,8 @@ def _phrases(part: text.Words, series: np.ndarray, longest: int) -> Iterator[tup
     """Per size, the key of the phrase that begins at each word, and whether it lies within one piece."""
     ends = np.append(0, np.cumsum(_PIECE_END[part.data]))
     joined = ends[part.start[1:]] == ends[part.end[:-1]]
-    words = _mixed(part.keys() ^ series[part.row()])
+    # The series is mixed once more, as its name may also be a word of another series.
+    words = _mixed(part.keys() ^ _mixed(series)[part.row()])
     keys, whole = words, np.ones(len(words), bool)
     for size in range(1, longest + 1):
         yield size, keys, whole

@@ -199,3 +199,16 @@ def test_any_split_of_late_and_repeated_ticks_gives_the_same_decisions(spark, sc
     assert sorted((r.symbol, r.k2, r.cmp, r.action) for r in live.stored(spark, scratch, "taken").collect()) == taken
     assert sorted((r.symbol, r.k2) for r in live.stored(spark, scratch, "late").collect()) == late
     assert {a for *_, a in taken} == {"buy", "sell", "hold"} and len(late) > 50
+
+
+def test_a_standing_run_shows_its_decisions_and_keeps_running(spark, scratch):
+    """The ticks are made up."""
+    folder = os.path.join(scratch, "tables")
+    os.makedirs(folder)
+    _land(spark, folder, "quote_ticks", [_tick("QZV", n, n, 10.0 + n, n) for n in range(1, 4)], TICK_SCHEMA)
+    query = streams.start_intraday_crossover(spark, folder, scratch + "/run", every="1 second")
+    try:
+        query.processAllAvailable()
+        assert query.isActive and live.stored(spark, scratch + "/run", "taken").count() == 2
+    finally:
+        query.stop()

@@ -54,15 +54,26 @@ def test_fuzzy_keys_meet_for_every_error_pattern():
         assert all(set(a[a >= 0]) & set(b[b >= 0]) for a, b in zip(left, right, strict=True))
 
 
-@pytest.mark.parametrize(("dense_key", "max_bits"), [(500, 4), (3, 4), (3, 3), (500, 2)])
-def test_groups_equal_all_pairs(spark, scratch, dense_key, max_bits):
-    rng = np.random.default_rng(dense_key + max_bits)
+def test_near_fingerprints_share_an_open_piece_of_each_common_key():
+    rng = np.random.default_rng(2)
+    for _ in range(300):
+        one = rng.integers(0, 2**64, 1, dtype=np.uint64)
+        other = one ^ np.uint64(sum(1 << int(b) for b in rng.choice(64, rng.integers(0, 5), replace=False)))
+        left, right = np.concatenate(fingerprints._keys(one, True), axis=1)[0], np.concatenate(fingerprints._keys(other, False), axis=1)[0]
+        for key in set(left[left >= 0]) & set(right):
+            pieces = [set(fingerprints._open_pieces(x, np.array([key]))[0].tolist()) for x in (one, other)]
+            assert len(pieces[0]) == 5 and pieces[0] & pieces[1]
+
+
+@pytest.mark.parametrize(("crowd", "max_bits"), [(500, 4), (12, 4), (3, 4), (3, 3), (500, 2)])
+def test_groups_equal_all_pairs(spark, scratch, crowd, max_bits):
+    rng = np.random.default_rng(crowd + max_bits)
     marks = {0}
     for centre in rng.integers(0, 2**62, 6).tolist():
         for _ in range(12):
             marks.add(centre ^ sum(1 << int(b) for b in rng.choice(62, rng.integers(0, 5), replace=False)))
     rows = spark.createDataFrame([(m,) for m in marks], "mark bigint")
-    linked = fingerprints.links(rows, max_bits, dense_key)
+    linked = fingerprints.links(spark, rows, scratch, max_bits, crowd)
     assert all((a ^ b).bit_count() <= max_bits for a, b in linked.collect())
     stars = {r.vertex: r.root for r in components.components(spark, linked, scratch).collect()}
     assert same_groups({m: stars.get(m, m) for m in marks}, plain_groups(marks, max_bits))

@@ -16,7 +16,8 @@ of these cases, and each has keys of its own:
   the short segment with each third of the others, one of which has none;
 * two segments with one error each: both codeword indices.
 
-Every pair that shares a key is compared on all 64 bits.
+Every pair that shares a key is compared on all 64 bits. Keys with very many
+members are first split by the bits that they leave open.
 """
 
 from __future__ import annotations
@@ -36,13 +37,15 @@ SHINGLE_WORDS = 4
 MAX_BITS = 4
 SEED = 42
 
-#: Members of one key beyond which they are linked over shared neighbours instead of in pairs.
-DENSE_KEY = 500
+#: Members of one key beyond which they are told apart by more of their bits before they are compared.
+CROWD = 500
 
 #: Generator polynomial of the Golay code: x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1.
 GOLAY = 0b110001110101
 #: First bit and bits of each segment.
 SEGMENTS = ((0, 23), (23, 23), (46, 18))
+#: For each kind of key, the first of the bits that it leaves open and their number, going round from bit 63 to 0.
+_OPEN_BITS = [(23, 41), (46, 41), *[(0, 46)] * 6, (46, 18), (23, 23), (0, 23)]
 
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
 
@@ -166,49 +169,84 @@ def fuzzy_keys(column: str | Column, left: bool) -> Column:
 # ---------------------------------------------------------------- links and groups
 
 
-def links(marks: DataFrame, max_bits: int = MAX_BITS, dense_key: int = DENSE_KEY) -> DataFrame:
+def links(
+    spark: SparkSession, marks: DataFrame, run_dir: str, max_bits: int = MAX_BITS, crowd: int = CROWD
+) -> DataFrame:
     """Pairs ``a, b`` that connect all distinct fingerprints (column ``mark``) within ``max_bits`` bits.
 
-    A key with at most ``dense_key`` members gives its pairs. Members of a
-    larger key are connected over shared neighbours instead: all fingerprints
-    within two bits of one 64-bit word are within four bits of each other, so
-    each links to the smallest of them. That takes as many rows as there are
-    members times a constant, however large the key.
+    A key with at most ``crowd`` members gives its pairs. The members of a
+    larger one are told apart by the bits that the key leaves open: these are
+    cut into more pieces than there can be errors, so linked members still
+    share a piece. What stays crowded then is a crowd of true near copies,
+    which is connected over shared neighbours. So no key costs more than its
+    members times a constant, and no link is lost.
     """
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"max_bits must be 0 to {MAX_BITS}")
-    left = marks.select(F.col("mark").alias("a"), F.explode(fuzzy_keys("mark", True)).alias("key"))
-    right = marks.select(F.col("mark").alias("b"), F.explode(fuzzy_keys("mark", False)).alias("key"))
-    dense = right.groupBy("key").count().where(F.col("count") > dense_key).select("key")
-    near = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
-    pairs = left.join(dense, "key", "left_anti").join(right, "key").where(near).select("a", "b")
-    crowded = left.join(dense, "key", "left_semi").select(F.col("a").alias("mark")).union(
-        right.join(dense, "key", "left_semi").select("b")
-    )
-    return pairs.union(_links_of_crowd(crowded.distinct(), max_bits))
+    left, right = (marks.select("mark", F.explode(fuzzy_keys("mark", side)).alias("key")) for side in (True, False))
+    pairs, full = _pairs(spark, left, right, ["key"], max_bits, crowd, f"{run_dir}/full-keys")
+    if full is None:
+        return pairs
+    piece = F.explode(open_pieces("mark", "key")).alias("piece")
+    left, right = (side.join(full, "key", "left_semi").select("mark", "key", piece) for side in (left, right))
+    finer, full = _pairs(spark, left, right, ["key", "piece"], max_bits, crowd, f"{run_dir}/full-pieces")
+    if full is None:
+        return pairs.union(finer)
+    crowded = left.union(right).join(full, ["key", "piece"], "left_semi").select("mark").distinct()
+    return pairs.union(finer).union(_links_of_crowd(crowded, max_bits))
+
+
+def _pairs(
+    spark: SparkSession, left: DataFrame, right: DataFrame, by: list[str], max_bits: int, crowd: int, path: str
+) -> tuple[DataFrame, DataFrame | None]:
+    """Near pairs that agree in the columns ``by``, and the values with over ``crowd`` members, which give none."""
+    full = right.groupBy(*by).count().where(F.col("count") > crowd).select(*by)
+    # Stored, so that its true size is known: mostly there are no such values, and never many.
+    full = store.write_and_reread(spark, full, path)
+    some = not full.isEmpty()
+    kept = left.join(full, by, "left_anti") if some else left
+    a, b = F.col("l.mark"), F.col("r.mark")
+    near = (a < b) & (F.bit_count(a.bitwiseXOR(b)) <= max_bits)
+    return kept.alias("l").join(right.alias("r"), by).where(near).select(a.alias("a"), b.alias("b")), full if some else None
+
+
+def open_pieces(mark: str, key: str) -> Column:
+    """Numbered pieces of the bits that a fuzzy key leaves open; near fingerprints with equal keys share one."""
+
+    @F.arrow_udf("array<int>")
+    def pieces(marks: pa.Array, keys: pa.Array) -> pa.Array:
+        return pa.array(list(_open_pieces(marks.to_numpy(zero_copy_only=False).view(np.uint64), keys.to_numpy(zero_copy_only=False))), pa.list_(pa.int32()))
+
+    return pieces(mark, key)
+
+
+def _open_pieces(marks: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    first, bits = np.array(_OPEN_BITS, np.uint64)[keys & 15].T
+    turned = marks >> first | np.where(first > 0, marks << (np.uint64(64) - np.maximum(first, 1)), 0).astype(np.uint64)
+    ends = bits[:, None] * np.arange(MAX_BITS + 2, dtype=np.uint64) // np.uint64(MAX_BITS + 1)
+    found = turned[:, None] >> ends[:, :-1] & ((np.uint64(1) << np.diff(ends)) - np.uint64(1))
+    return (found | np.arange(MAX_BITS + 1, dtype=np.uint64) << np.uint64(16)).astype(np.int32)
 
 
 def _links_of_crowd(marks: DataFrame, max_bits: int) -> DataFrame:
-    """Links among fingerprints that share a neighbour: exact for any number of them."""
-
-    def around(radius: int) -> Column:
-        flips = [sum(1 << b for b in bits) for n in range(radius + 1) for bits in combinations(range(64), n)]
-        masks = np.array(flips, np.uint64)
+    """Links among fingerprints that share a neighbour: exact for any number of them.
 
-        @F.arrow_udf("array<bigint>")
-        def neighbours(column: pa.Array) -> pa.Array:
-            near = column.to_numpy(zero_copy_only=False).view(np.uint64)[:, None] ^ masks
-            ends = np.arange(0, near.size + 1, len(masks), dtype=np.int32)
-            return pa.ListArray.from_arrays(pa.array(ends), pa.array(near.ravel().view(np.int64)))
+    All fingerprints within two bits of one 64-bit word are within four bits of
+    each other, so each links to the smallest of them.
+    """
 
-        return neighbours("mark")
+    def around(radius: int) -> DataFrame:
+        flips = [sum(1 << b for b in bits) for n in range(radius + 1) for bits in combinations(range(64), n)]
+        signed = ",".join(str(x - (x >> 63 << 64)) for x in flips)
+        masks = F.explode(F.split(F.lit(signed), ",").cast("array<bigint>"))
+        return marks.select("mark", masks.alias("mask")).select("mark", F.col("mark").bitwiseXOR(F.col("mask")).alias("word"))
 
     # An odd limit needs one side a bit nearer: pairs (x, y) meet at a word within half of it of each.
-    wide = marks.select("mark", F.explode(around((max_bits + 1) // 2)).alias("word"))
+    wide = around((max_bits + 1) // 2)
     if max_bits % 2 == 0:
         hubs = wide.groupBy("word").agg(F.min("mark").alias("hub"))
         return wide.join(hubs, "word").where(F.col("mark") != F.col("hub")).select(F.col("hub"), "mark").distinct()
-    tight = marks.select(F.col("mark").alias("hub"), F.explode(around(max_bits // 2)).alias("word"))
+    tight = around(max_bits // 2).withColumnRenamed("mark", "hub")
     hubs = tight.groupBy("word").agg(F.min("hub").alias("hub"))
     met = wide.join(hubs, "word").select(F.col("hub"), "mark")
     # Those near the word all link to its smallest; the farther ones link to it as well.
@@ -220,7 +258,7 @@ def _links_of_crowd(marks: DataFrame, max_bits: int) -> DataFrame:
 def group_roots(spark: SparkSession, marks: DataFrame, run_dir: str, max_bits: int = MAX_BITS) -> DataFrame:
     """``mark, root`` for each distinct non-null value of ``mark``; equal roots form a group."""
     distinct = store.write_and_reread(spark, marks.select("mark").distinct(), f"{run_dir}/marks")
-    found = components.components(spark, links(distinct, max_bits), run_dir)
+    found = components.components(spark, links(spark, distinct, run_dir, max_bits), run_dir)
     return distinct.join(found, F.col("mark") == F.col("vertex"), "left").select(
         "mark", F.coalesce("root", "mark").alias("root")
     )

@@ -2,6 +2,7 @@
 
 import os
 import random
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -13,6 +14,9 @@ FILES = {n: os.path.join(os.environ["TOKENIZER_DIR"], n) for n in ("byte_bpe_50k
 ODD = ["", " ", "  ", "a", " a  b", "a \n b", "a\n \nb", "x  <|endoftext|> y", "it's  'quoted'!  ", "\t\ttab\r\n", "naïve ÇA Σ İ 漢字 🙂🙂", "a  b", "\x00 \x1c \x85 z", "é é ́x", "9 99 999,999", "a. b, it's, x', q.. é, ,a", "<|endoftext|>a, b,<|endoftext|>"]
 
 
+WORDS = "straße ﬁn Ǆ İstanbul ª ʰx ᾳ zz Ⅷ 漢字かな word Words ĠaĠ ½ ไทย".split()
+
+
 def made_up(seed, n=60):
     rng = random.Random(seed)
     signs = ["a", "the", "Q", " ", " ", "  ", "\n", "'s", "'", "!", "12", "é", "漢", "🙂", "ing", "zx", "<|endoftext|>", "\t"]
@@ -24,7 +28,7 @@ def test_same_tokens_as_the_library(file):
     plain, own = Tokenizer.from_file(FILES[file]), bpe.Codec(FILES[file])
     plain.no_padding()
     plain.no_truncation()
-    texts = ODD + made_up(1, 400)
+    texts = [*ODD, *made_up(1, 400), " ".join(WORDS), *[f"a {w} b {w}" for w in WORDS]]
     for t, found in zip(texts, own.encode(texts), strict=True):
         ids = plain.encode(t, add_special_tokens=False).ids
         assert own.ids(found).tolist() == ids, t
@@ -32,6 +36,19 @@ def test_same_tokens_as_the_library(file):
             assert own.decode(found) == plain.decode(ids, skip_special_tokens=False)
 
 
+@pytest.mark.parametrize("file", FILES)
+def test_words_learned_together_and_digests(spark, file):
+    own = bpe.Codec(FILES[file])
+    for words in (["word", "Words", "straße", "x"], WORDS):
+        assert own._words(words) == [own.whole(f" {w}") for w in words]
+    if own.spaces:
+        rows = spark.createDataFrame([("a b " * 90,), ("é",), (None,)], "text string")
+        found = {(r.text, *r.found) for r in bpe.encode(rows, FILES[file], name="found", part_chars=100, finish=lambda t: bpe.digests(t, FILES[file])).collect()}
+        ids = {t: own.ids(own.whole(t or "")).tolist() for (t,) in rows.collect()}
+        sha = lambda x: sha256(x.encode()).hexdigest()
+        assert found == {(t, len(x), sha(",".join(map(str, x))), sha(t or "")) for t, x in ids.items()}
+
+
 def test_parts_join_to_the_tokens_of_the_whole():
     own, rng = bpe.Codec(FILES["byte_bpe_50k.json"]), random.Random(4)
     long = ["".join(made_up(s, 8)) for s in range(60)] + ["a" * 700, "ab" * 400, " " * 300 + "x" + "\n" * 300, "".join(rng.choice("abcdefgh") for _ in range(2000)), "漢字" * 300]

@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property, lru_cache
 from hashlib import sha256
+from itertools import chain, filterfalse
 from string import ascii_letters
 
 import numpy as np
@@ -28,8 +29,10 @@ from tidemark.llm import text
 PART_CHARS = 1 << 15
 #: Tokens that must agree on each side of a join.
 AGREE = 8
-#: Pieces that a worker remembers.
+#: Pieces that a worker remembers, about 170 bytes each.
 REMEMBERED = 1_000_000
+#: New words that are encoded as one text.
+WORDS_AT_ONCE = 1000
 
 #: White space around a single space: the only place where parting before a space changes the tokens.
 _WIDE_SPACE = re.compile(r"\s (?:\s|\Z)")
@@ -51,6 +54,10 @@ class Codec:
         #: Whether white space has tokens; if not, it only parts words.
         self.spaces = bool(self.whole(" "))
         self.stops = {x: self.whole(x) for x in ",."}
+        #: Tokens that mark a word's edge: its last one if it carries the word's end, else the first, which holds the space.
+        marked = (lambda x: x.startswith("\u0120")) if self.spaces else (lambda x: x.endswith(self.tokenizer.model.end_of_word_suffix or "\0"))
+        self.edge = np.zeros(size, bool)
+        self.edge[[n for x, n in self.tokenizer.get_vocab(with_added_tokens=False).items() if marked(x)]] = True
         self.first: dict[str, bytes] = {}
         self.rest: dict[str, bytes] = {}
 
@@ -68,26 +75,41 @@ class Codec:
             self.rest.clear()
         if not self.spaces:
             pieces = [t.replace("\n", " ").split(" ") for t in texts]
-            self._learn(self.first, set().union(*pieces), "")
+            self._learn(self.first, pieces, "")
             return [b"".join(map(self.first.__getitem__, p)) for p in pieces]
         plain = [not _WIDE_SPACE.search(t) and not any(s in t for s in self.special) for t in texts]
         pieces = [t.split(" ") if ok else None for t, ok in zip(texts, plain, strict=True)]
-        self._learn(self.first, {p[0] for p in pieces if p}, "")
-        self._learn(self.rest, set().union(*(p[1:] for p in pieces if p)), " ")
+        self._learn(self.first, [p[:1] for p in pieces if p], "")
+        self._learn(self.rest, [p[1:] for p in pieces if p], " ")
         return [
             self.first[p[0]] + b"".join(map(self.rest.__getitem__, p[1:])) if p else self.whole(t)
             for t, p in zip(texts, pieces, strict=True)
         ]
 
-    def _learn(self, known: dict[str, bytes], pieces: set[str], before: str) -> None:
-        unknown = pieces - known.keys()
+    def _learn(self, known: dict[str, bytes], pieces: list[list[str]], before: str) -> None:
+        unknown = set(filterfalse(known.__contains__, chain.from_iterable(pieces)))
         stopped = [x for x in unknown if x[-2:] in _STOPS]
-        new = list(unknown.difference(stopped).union({x[:-1] for x in stopped} - known.keys()))
+        new = unknown.difference(stopped).union({x[:-1] for x in stopped} - known.keys())
+        words = [x for x in new if x.isalpha()] if before or not self.spaces else []
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            some = words[at : at + WORDS_AT_ONCE]
+            known.update(zip(some, self._words(some), strict=True))
+        new = list(new.difference(words))
         for at in range(0, len(new), 10_000):
             some = new[at : at + 10_000]
             known.update(zip(some, self._packed([before + x for x in some]), strict=True))
         known.update((x, known[x[:-1]] + self.stops[x[-1]]) for x in stopped)
 
+    def _words(self, words: list[str]) -> list[bytes]:
+        """The tokens of words of letters, each after a space: encoded as one text and parted at the words' edges."""
+        tokens = self.whole(" " + " ".join(words))
+        edges = np.flatnonzero(self.edge[self.ids(tokens)]) + (not self.spaces)
+        if len(edges) != len(words):
+            # Some letter is none to the tokenizer, so a word has several parts with edges.
+            return self._packed([" " + x for x in words])
+        ends = (self.dtype.itemsize * (np.append(edges, len(tokens)) if self.spaces else np.append(0, edges))).tolist()
+        return [tokens[a:b] for a, b in zip(ends, ends[1:])]
+
     def ids(self, tokens: bytes) -> np.ndarray:
         return np.frombuffer(tokens, self.dtype)
 
@@ -145,7 +167,7 @@ def codec(path: str) -> Codec:
     return Codec(path)
 
 
-def _slices(column: pa.Array, most: int = 4 << 20) -> Iterator[list[str]]:
+def _slices(column: pa.Array, most: int = 1 << 20) -> Iterator[list[str]]:
     some, size = [], 0
     for value in text.as_text(column):
         some.append(value.as_py())
@@ -184,16 +206,25 @@ def decoded(column: str | Column, path: str) -> Column:
     return texts(column)
 
 
-def encode(docs: DataFrame, path: str, text_col: str = "text", name: str = "tokens", part_chars: int = PART_CHARS) -> DataFrame:
+def encode(
+    docs: DataFrame,
+    path: str,
+    text_col: str = "text",
+    name: str = "tokens",
+    part_chars: int = PART_CHARS,
+    finish: Callable[[Column], Column] = lambda tokens: tokens,
+) -> DataFrame:
     """``docs`` with a column ``name`` of tokens; a column of that name is replaced.
 
     Texts of over ``part_chars`` characters are encoded in parts by different
     tasks, each distinct text once. Null is encoded as the empty text.
+    ``finish`` may turn the tokens into something else, such as ``digests``;
+    an Arrow function then runs in the worker that encodes.
     """
     others = [F.col(f"row.`{c}`").alias(c) for c in docs.columns if c != name]
     value, key = F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit("")), "key"
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), value.alias("text"))
-    short = rows.where(F.char_length("text") <= part_chars).select(*others, tokens("text", path).alias(name))
+    short = rows.where(F.char_length("text") <= part_chars).select(*others, finish(tokens("text", path)).alias(name))
     rows = rows.where(F.char_length("text") > part_chars).withColumn(key, F.sha2("text", 256))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,16 +240,31 @@ def encode(docs: DataFrame, path: str, text_col: str = "text", name: str = "toke
     parts = rows.groupBy(key).agg(F.any_value("text").alias("text")).mapInArrow(cut, "key string, part int, text string")
     parts = parts.repartition(key, "part").select(key, F.struct("part", tokens("text", path).alias("tokens")).alias("part"))
     whole = parts.groupBy(key).agg(F.array_sort(F.collect_list("part"))["tokens"].alias("parts"))
-    whole = whole.select(key, joined("parts").alias("found"))
+    whole = whole.select(key, finish(joined("parts")).alias("found"))
     long = rows.drop("text").join(whole, key).select(*others, F.col("found").alias(name))
     return short.unionByName(long)
 
 
-def ids_digest(column: str | Column, path: str) -> Column:
-    """SHA-256, in lower-case hex, of the token numbers in decimal, joined by commas."""
-    @F.arrow_udf("string")
-    def digests(rows: pa.Array) -> pa.Array:
-        own = codec(path)
-        return pa.array([sha256(",".join(map(own.numerals.__getitem__, own.ids(x or b"").tolist())).encode()).hexdigest() for x in rows.to_pylist()], pa.string())
+def digests(column: str | Column, path: str) -> Column:
+    """What a row of tokens holds, as a struct; null counts as no tokens.
+
+    ``n_tokens`` is their number, ``ids_sha256`` the SHA-256 of their numbers in
+    decimal, joined by commas, and ``decoded_sha256`` that of the decoded text,
+    both in lower-case hex.
+    """
 
-    return digests(column)
+    @F.arrow_udf("struct<n_tokens bigint, ids_sha256 string, decoded_sha256 string>")
+    def digested(rows: pa.Array) -> pa.Array:
+        own, found = codec(path), []
+        for row in rows:
+            tokens = row.as_py() or b""
+            ids = own.ids(tokens).tolist()
+            listed = ",".join(map(own.numerals.__getitem__, ids)).encode()
+            found.append((len(ids), sha256(listed).hexdigest(), sha256(own.decode(tokens).encode()).hexdigest()))
+        n, listed, texts = zip(*found) if found else ((), (), ())
+        return pa.StructArray.from_arrays(
+            [pa.array(n, pa.int64()), pa.array(listed, pa.string()), pa.array(texts, pa.string())],
+            names=["n_tokens", "ids_sha256", "decoded_sha256"],
+        )
+
+    return digested(column)

@@ -78,14 +78,9 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode and decode every document, with digests of its tokens and of the decoded text."""
     path = tokenizer_file(BYTE_BPE)
-    rows = bpe.encode(_table(spark, tables_dir, "documents").select("doc_id", "text"), path).drop("text")
-    width = bpe.codec(path).dtype.itemsize
-    return rows.select(
-        "doc_id",
-        (F.octet_length("tokens") / width).cast("bigint").alias("n_tokens"),
-        bpe.ids_digest("tokens", path).alias("ids_sha256"),
-        F.sha2(bpe.decoded("tokens", path), 256).alias("decoded_sha256"),
-    )
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = bpe.encode(docs, path, name="found", finish=lambda tokens: bpe.digests(tokens, path))
+    return found.select("doc_id", "found.*")
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

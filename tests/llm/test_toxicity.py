@@ -59,6 +59,7 @@ def test_held_out_accuracy(spark):
     assert model.scores(far)[0] >= 0.5 and model.scores(far)[1:].tolist() == [0, 0, 0]
     kept = toxicity.without_toxic(docs, model)
     assert kept.columns == docs.columns and 560 < kept.count() < 640
+    assert (toxicity.train(docs, labels.limit(0)).scores(pa.array(fresh[:3])) < 0.5).all()
 
 
 def test_one_class_and_no_labels():

@@ -10,12 +10,15 @@ so a single insult in a very long text counts as much as in a short one.
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tidemark.llm import text
 
@@ -256,11 +259,13 @@ def fit(
     for i, (own, part) in enumerate(zip(words, parts, strict=True)):
         rows.append(own.inputs(others[fold[i]]))
         got = windows(own.number, part.first, len(own.size))[0]
-        seen.append(np.where(got == len(own.size), -1, got + base))
-        owner.append(np.full(len(got), i))
+        seen.append(np.where(got == len(own.size), -1, got + base).astype(np.int32))
+        owner.append(np.full(len(got), i, np.int32))
         base += len(own.size)
+    del words, parts, others, own, part
     inputs = np.concatenate([*rows, np.zeros((1, INPUTS), np.float32)])
     every, owner = np.concatenate(seen), np.concatenate(owner)
+    del rows, seen
     every[every < 0] = len(inputs) - 1
     strength = np.where(every < len(inputs) - 1, (inputs[:, 0] + inputs[:, 1])[every], -99).max(axis=1)
     moments: dict[str, list] = {k: [0.0, 0.0] for k in model.network.weights}
@@ -340,9 +345,18 @@ def train(
     # At most twice max_per_class rows of an id and a label.
     sample = F.broadcast(picked[0].unionByName(picked[1]))
     texts = docs.where(F.char_length(text_col) <= max_chars).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    rows = texts.join(sample, "id").groupBy("id", "label").agg(F.min("text").alias("text")).toArrow().sort_by([("id", "ascending"), ("label", "ascending")])
-    clean, toxic = (max(1.0, counts.get(k, 0) / max_per_class) for k in (0, 1))
-    return fit(rows.column("text"), rows.column("label").to_numpy(), stands_for=(clean, toxic))
+    rows = texts.join(sample, "id").groupBy("id", "label").agg(F.min("text").alias("text"))
+    stands_for = tuple(max(1.0, counts.get(k, 0) / max_per_class) for k in (0, 1))
+
+    def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = pa.Table.from_batches(batches, empty).sort_by([("id", "ascending"), ("label", "ascending")])
+        model = fit(known.column("text"), known.column("label").to_numpy(), stands_for=stands_for)
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)])], names=["model"])
+
+    # One task holds the bounded sample; only the model comes back.
+    empty = to_arrow_schema(rows.schema)
+    found = rows.repartition(1).mapInArrow(fitted, "model binary").first()
+    return pickle.loads(found["model"]) if found else fit(pa.array([], pa.string()), np.zeros(0))
 
 
 def score(column: str | Column, model: Model) -> Column:

@@ -207,7 +207,8 @@ def _pairs(
     kept = left.join(full, by, "left_anti") if some else left
     a, b = F.col("l.mark"), F.col("r.mark")
     near = (a < b) & (F.bit_count(a.bitwiseXOR(b)) <= max_bits)
-    return kept.alias("l").join(right.alias("r"), by).where(near).select(a.alias("a"), b.alias("b")), full if some else None
+    # The planner takes exploded rows for as few as there were before, and would broadcast them.
+    return kept.alias("l").join(right.alias("r").hint("merge"), by).where(near).select(a.alias("a"), b.alias("b")), full if some else None
 
 
 def open_pieces(mark: str, key: str) -> Column:
@@ -245,12 +246,12 @@ def _links_of_crowd(marks: DataFrame, max_bits: int) -> DataFrame:
     wide = around((max_bits + 1) // 2)
     if max_bits % 2 == 0:
         hubs = wide.groupBy("word").agg(F.min("mark").alias("hub"))
-        return wide.join(hubs, "word").where(F.col("mark") != F.col("hub")).select(F.col("hub"), "mark").distinct()
+        return wide.join(hubs.hint("merge"), "word").where(F.col("mark") != F.col("hub")).select(F.col("hub"), "mark").distinct()
     tight = around(max_bits // 2).withColumnRenamed("mark", "hub")
     hubs = tight.groupBy("word").agg(F.min("hub").alias("hub"))
-    met = wide.join(hubs, "word").select(F.col("hub"), "mark")
+    met = wide.join(hubs.hint("merge"), "word").select(F.col("hub"), "mark")
     # Those near the word all link to its smallest; the farther ones link to it as well.
-    return met.union(tight.join(hubs.withColumnRenamed("hub", "low"), "word").select("low", "hub")).where(
+    return met.union(tight.join(hubs.withColumnRenamed("hub", "low").hint("merge"), "word").select("low", "hub")).where(
         F.col("hub") != F.col("mark")
     ).distinct()
 

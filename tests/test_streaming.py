@@ -212,3 +212,27 @@ def test_a_standing_run_shows_its_decisions_and_keeps_running(spark, scratch):
         assert query.isActive and live.stored(spark, scratch + "/run", "taken").count() == 2
     finally:
         query.stop()
+
+
+def _tables(spark, folder, files):
+    """Made-up payloads and ticks of one symbol; each table is one file, or a folder of several."""
+    os.makedirs(folder)
+    payloads = [_payload(i, "AAA", D(2024, 1, 2 + i), 10.0 + i, dt.datetime(2024, 2, 1, i)) for i in range(3)]
+    own = {
+        "instruments": ([("AAA", None, None, "VNA", "USD", D(2000, 1, 1), 2)], tables.INSTRUMENTS),
+        "daily_bars": ([("AAA", D(2023, 12, 1), 9.0, 1, dt.datetime(2023, 12, 2))], tables.DAILY_BARS),
+        "feed_payloads": (payloads, tables.FEED_PAYLOADS),
+        "quote_ticks": ([_tick("AAA", i, i, 10.0 + i, i) for i in range(3)], TICK_SCHEMA),
+    }
+    for name, (rows, schema) in own.items():
+        if files == 1:
+            _land(spark, folder, name, rows, schema)
+        else:
+            spark.createDataFrame(rows, schema).repartition(files).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_feed_table_may_be_a_folder_of_files(spark, scratch, files):
+    got = streams.feed_stream_ingest(spark, _tables(spark, scratch + "/tables", files)).collect()
+    assert sorted((r.payload_id, r.close) for r in got) == [(0, 10.0), (1, 11.0), (2, 12.0)]

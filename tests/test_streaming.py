@@ -236,3 +236,8 @@ def _tables(spark, folder, files):
 def test_feed_table_may_be_a_folder_of_files(spark, scratch, files):
     got = streams.feed_stream_ingest(spark, _tables(spark, scratch + "/tables", files)).collect()
     assert sorted((r.payload_id, r.close) for r in got) == [(0, 10.0), (1, 11.0), (2, 12.0)]
+
+
+def test_baskets_are_decided_from_folders_of_files(spark, scratch):
+    got = streams.stream_basket_crossover(spark, _tables(spark, scratch + "/tables", 3)).collect()
+    assert sorted((r.bar_date, r.close) for r in got) == [(D(2024, 1, 2 + i), 10.0 + i) for i in range(3)]

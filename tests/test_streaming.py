@@ -241,3 +241,9 @@ def test_feed_table_may_be_a_folder_of_files(spark, scratch, files):
 def test_baskets_are_decided_from_folders_of_files(spark, scratch):
     got = streams.stream_basket_crossover(spark, _tables(spark, scratch + "/tables", 3)).collect()
     assert sorted((r.bar_date, r.close) for r in got) == [(D(2024, 1, 2 + i), 10.0 + i) for i in range(3)]
+
+
+def test_daily_closes_come_from_folders_of_files(spark, scratch):
+    folder = _tables(spark, scratch + "/tables", 3)
+    assert [(r.close, r.ticks) for r in streams.stream_daily_close(spark, folder).collect()] == [(12.0, 3)]
+    assert streams.stream_intraday_crossover(spark, folder).count() == 2

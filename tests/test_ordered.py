@@ -109,3 +109,14 @@ def test_high_prices_do_not_overflow_the_totals(spark):
     assert (last["_n11"], last["_n41"]) == (11, 41)
     assert last["_s11"] == 11 * 130_000_000_000_000 + 6 * 1_000_000
     assert last["_s41"] == 41 * 130_000_000_000_000 + 21 * 1_000_000
+
+
+@pytest.mark.parametrize(
+    "job, stored",
+    [(xo.intraday_crossover, ["sorted", "carried"])],
+)
+def test_ticks_are_stored_no_more_than_needed(spark, job, stored):
+    names = []
+    stage = lambda df, name: names.append(name) or df.checkpoint()
+    assert job(_ticks(spark), block_rows=150, stage=stage).count() > 0
+    assert names == stored

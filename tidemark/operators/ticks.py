@@ -51,11 +51,13 @@ def tick_dedup(ticks: DataFrame) -> DataFrame:
 
 
 def clean_ticks(ticks: DataFrame) -> DataFrame:
-    """Ticks with a price, one per (symbol, seq): ``symbol, seq, ts, price``."""
-    return (
-        tick_dedup(ticks.where(F.col("price").isNotNull()))
-        .select("symbol", "seq", "ts", "price")
-    )
+    """Ticks with a price, one per (symbol, seq): ``symbol, seq, ts, price``.
+
+    The copy kept is that of :func:`tick_dedup`. Copies that agree in all that
+    is compared here give the same row, so the other columns stay behind.
+    """
+    first = F.max(F.struct((-F.unix_micros("received_at")).alias("r"), "ts", "price")).alias("k")
+    return ticks.where(F.col("price").isNotNull()).groupBy("symbol", "seq").agg(first).select("symbol", "seq", "k.ts", "k.price")
 
 
 def tick_close_bars(clean: DataFrame) -> DataFrame:

@@ -113,7 +113,7 @@ def test_high_prices_do_not_overflow_the_totals(spark):
 
 @pytest.mark.parametrize(
     "job, stored",
-    [(xo.intraday_crossover, ["sorted", "carried"]), (xo.intraday_current_regimes, ["sorted", "carried"])],
+    [(xo.intraday_crossover, ["sorted", "carried"]), (xo.intraday_current_regimes, ["sorted", "carried"]), (xo.intraday_window_sweep, ["sorted"])],
 )
 def test_ticks_are_stored_no_more_than_needed(spark, job, stored):
     names = []

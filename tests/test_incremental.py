@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import json
 from fractions import Fraction
 
 from pyspark.sql import types as T
 
 import pytest
 
-from tidemark.plans import incremental
-from tidemark.sources import store
+from tidemark.plans import incremental, jobs
+from tidemark.sources import store, tables
 
 STATE_SCHEMA = T.StructType(
     [
@@ -133,3 +135,26 @@ def test_a_half_stored_day_is_done_again(spark, scratch):
     incremental.run_days(spark, live, history, cut, CUTOFF.isoformat())
     rows = lambda log: sorted(map(str, incremental.decisions(spark, log).collect()))
     assert rows(cut) == rows(whole) and len(rows(whole)) == len(_bars())
+
+
+def test_each_day_reads_one_file(spark, scratch):
+    """Made-up payloads of 16 symbols on two days."""
+    symbols, days = [f"S{i}" for i in range(16)], DAYS[:2]
+    text = lambda s, d: json.dumps({"symbol": s, "date": d.isoformat(), "close": 10.0})
+    payloads = [(i, dt.datetime(2024, 2, 1), "feed-a", text(s, d)) for i, (s, d) in enumerate((s, d) for s in symbols for d in days)]
+    own = {
+        "instruments": [(s, None, None, "VNA", "USD", dt.date(2000, 1, 1), 2) for s in symbols],
+        "daily_bars": [(s, dt.date(2023, 12, 1), 9.0, 1, dt.datetime(2023, 12, 2)) for s in symbols],
+        "feed_payloads": payloads,
+    }
+    for name, rows in own.items():
+        spark.createDataFrame(rows, tables.SCHEMAS[name]).write.parquet(f"{scratch}/{name}.parquet")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = jobs.daily_incremental_crossover(spark, scratch, run_dir=scratch + "/run").count()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert got == 32
+    assert len(glob.glob(f"{scratch}/run/kept-*/bar_date=*/*.parquet")) == 2

@@ -247,3 +247,17 @@ def test_daily_closes_come_from_folders_of_files(spark, scratch):
     folder = _tables(spark, scratch + "/tables", 3)
     assert [(r.close, r.ticks) for r in streams.stream_daily_close(spark, folder).collect()] == [(12.0, 3)]
     assert streams.stream_intraday_crossover(spark, folder).count() == 2
+
+
+def _nothing_landed(spark, folder, name):
+    """The made-up tables, but for one that is a folder without files."""
+    _tables(spark, folder + "/full", 3)
+    os.makedirs(f"{folder}/empty/{name}.parquet")
+    for other in ("instruments", "daily_bars"):
+        os.symlink(f"{folder}/full/{other}.parquet", f"{folder}/empty/{other}.parquet")
+    return folder + "/empty"
+
+
+@pytest.mark.parametrize("job", [streams.feed_stream_ingest, streams.stream_basket_crossover])
+def test_no_payload_has_landed_yet(spark, scratch, job):
+    assert job(spark, _nothing_landed(spark, scratch, "feed_payloads")).collect() == []

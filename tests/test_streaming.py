@@ -261,3 +261,10 @@ def _nothing_landed(spark, folder, name):
 @pytest.mark.parametrize("job", [streams.feed_stream_ingest, streams.stream_basket_crossover])
 def test_no_payload_has_landed_yet(spark, scratch, job):
     assert job(spark, _nothing_landed(spark, scratch, "feed_payloads")).collect() == []
+
+
+def test_daily_closes_before_the_first_tick(spark, scratch):
+    folder, run = _nothing_landed(spark, scratch, "quote_ticks"), scratch + "/run"
+    assert streams.stream_daily_close(spark, folder, run).collect() == []
+    spark.createDataFrame([_tick("AAA", i, i, 10.0 + i, i) for i in range(3)], TICK_SCHEMA).write.mode("append").parquet(folder + "/quote_ticks.parquet")
+    assert [(r.close, r.ticks) for r in streams.stream_daily_close(spark, folder, run).collect()] == [(12.0, 3)]

@@ -113,10 +113,21 @@ def test_high_prices_do_not_overflow_the_totals(spark):
 
 @pytest.mark.parametrize(
     "job, stored",
-    [(xo.intraday_crossover, ["sorted", "carried"]), (xo.intraday_current_regimes, ["sorted", "carried"]), (xo.intraday_window_sweep, ["sorted"])],
+    [(xo.intraday_crossover, ["sorted", "carried"]), (xo.intraday_current_regimes, ["sorted"]), (xo.intraday_window_sweep, ["sorted"])],
 )
 def test_ticks_are_stored_no_more_than_needed(spark, job, stored):
     names = []
     stage = lambda df, name: names.append(name) or df.checkpoint()
     assert job(_ticks(spark), block_rows=150, stage=stage).count() > 0
     assert names == stored
+
+
+def test_last_rows_equal_those_of_all_decisions(spark):
+    rng = random.Random(5)
+    # Made-up prices: long flat ends leave the last rows' regimes to earlier blocks.
+    moves = {"AAA": 130, "BBB": 300, "CCC": 1, "DDD": 45, "EEE": 0}
+    rows = [(s, i, dt.datetime(2024, 1, 1) + dt.timedelta(seconds=i), rng.choice([9.5, 10.0, 11.25]) if i < n else 10.0) for s, n in moves.items() for i in range(n + (s not in ("CCC", "DDD")) * 170 + 1)]
+    ticks = spark.createDataFrame(rows, "symbol string, seq bigint, ts timestamp, price double")
+    found = {r.symbol: tuple(r) for r in xo.intraday_current_regimes(ticks, block_rows=50).collect()}
+    every = xo.intraday_decisions(ticks, block_rows=50).select(*xo.INTRADAY_COLUMNS).orderBy("symbol", "seq").collect()
+    assert found == {r.symbol: tuple(r) for r in every} and {r[7] for r in found.values()} == {"higher", "lower"}

@@ -109,3 +109,17 @@ def test_keep_one_with_clashing_column_names(spark, scratch):
     rows = documents(spark).toDF("doc_id", "text", "row").selectExpr("*", "1 AS copies", "2 AS `a.b`", "3 AS mark", "4 AS id")
     kept = fingerprints.keep_one(spark, rows, scratch)
     assert kept.columns == rows.columns and sorted(r.doc_id for r in kept.collect()) == [1, 3, 8]
+
+
+def test_texts_stay_in_place_while_few_are_copies(spark, scratch):
+    body = " ".join(f"w{i}" for i in range(60))
+    rows = [(i, f"{i} " + " ".join(f"v{i * j}" for j in range(1, 40))) for i in range(3000)] + [(-1, body), (-2, body), (-2, body)]
+    spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(scratch + "/docs")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "12k")
+    try:
+        kept = fingerprints.keep_one(spark, spark.read.parquet(scratch + "/docs"), scratch)
+        plan = kept._jdf.queryExecution().sparkPlan().toString()
+        assert "SortMergeJoin" not in plan and kept.count() == len({r.doc_id for r in kept.collect()}) == 3001
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)

@@ -78,3 +78,10 @@ def test_documents_without_benchmark_keep_columns_of_any_name(spark, scratch):
     benchmark = spark.createDataFrame([(1, passage)], "item_id int, text string")
     kept = phrase_index.without_benchmark(spark, docs, benchmark, scratch)
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [2, 2, 3]
+
+
+def test_texts_stay_in_place_while_few_hold_a_passage(spark, scratch):
+    spark.createDataFrame([(1, "say: a b c!"), (2, "clean")], "doc_id int, text string").write.parquet(scratch + "/docs")
+    kept = phrase_index.without_benchmark(spark, spark.read.parquet(scratch + "/docs"), spark.createDataFrame([(1, "A b c")], "item_id int, text string"), scratch)
+    plan = kept._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and [r.doc_id for r in kept.collect()] == [2]

@@ -312,9 +312,10 @@ def keep_one(
     roots = group_roots(spark, rows, run, max_bits)
     first = F.struct(F.col("id").isNull().alias("no_id"), "id", "row")
     best = rows.groupBy("mark").agg(F.min(first).alias("best")).join(roots, "mark").groupBy("root").agg(F.min("best").alias("best"))
-    copies = rows.groupBy("row").agg(F.count(F.lit(1)).alias("copies"))
-    kept = best.select(F.col("best.row").alias("row")).distinct().join(copies, "row")
-    kept, name = store.write_and_reread(spark, kept, f"{run}/kept"), text.free_name(docs.columns)
-    among = lambda found: docs.join(found.select(F.col("row").alias(name)), whole == F.col(name), "left_semi")
-    single, repeated = among(kept.where("copies = 1")), among(kept.where("copies > 1")).dropDuplicates()
-    return single.unionByName(repeated)
+    copies, name = rows.groupBy("row").agg(F.count(F.lit(1)).alias("copies")), text.free_name(docs.columns)
+    kept = copies.join(best.select(F.col("best.row").alias("row"), F.lit(True).alias("kept")).distinct(), "row", "left")
+    # Most rows stay and have no equals. Only the others are listed: while these lists are small, they are sent to the
+    # texts, which then stay where they are.
+    others = store.write_and_reread(spark, kept.where("kept is null or copies > 1").select("row", "kept"), f"{run}/others")
+    among = lambda found, how: docs.join(found.select(F.col("row").alias(name)), whole == F.col(name), how)
+    return among(others, "left_anti").unionByName(among(others.where("kept"), "left_semi").dropDuplicates())

@@ -284,7 +284,9 @@ def without_benchmark(
 
     Null and empty texts stay, and so do all copies of a row.
     """
-    name = text.free_name(docs.columns)
+    run, name = store.new_run_dir(spark, "without_benchmark", run_dir), text.free_name(docs.columns)
     keyed = docs.withColumn(name, F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]))
-    found = find_phrases(spark, keyed, benchmark, run_dir, keys=(name,), text_col=text_col, near_words=0)
-    return keyed.join(found.where(F.size("hits") > 0).select(name).distinct(), name, "left_anti").drop(name)
+    found = find_phrases(spark, keyed, benchmark, run, keys=(name,), text_col=text_col, near_words=0)
+    # Once stored, the size of this list is known: while it is small, it is sent to the texts, which then stay where they are.
+    hit = store.write_and_reread(spark, found.where(F.size("hits") > 0).select(name).distinct(), f"{run}/hit")
+    return keyed.join(hit, name, "left_anti").drop(name)

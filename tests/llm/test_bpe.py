@@ -68,3 +68,15 @@ def test_encode_table(spark):
     assert got == sorted((str(i), str(k), own.ids(own.whole(t or "")).tolist()) for i, t, k in rows)
     assert [r[0] for r in found.where("doc_id = 1").select(bpe.decoded("tokens", path)).collect()] == [long] * 2
     assert bpe.encode(docs.limit(0), path).count() == 0 and np.dtype("<u2") == own.dtype
+
+
+@pytest.mark.parametrize("file", FILES)
+def test_marks_at_the_end_of_a_word_are_looked_up_apart(file):
+    own, encoded = bpe.Codec(FILES[file]), []
+    packed = own._packed
+    own._packed = lambda texts: encoded.extend(texts) or packed(texts)
+    texts = ["a señor!! señor. señor$$$ señor,", "x Straße!! Straße?) it's. it's' 9!! !! e\u0301!! \u0301!"]
+    found = own.encode(texts)
+    assert not [x for x in encoded if x.strip() in ("señor!!", "señor.", "señor$$$", "señor,", "Straße!!")]
+    plain = Tokenizer.from_file(FILES[file])
+    assert [own.ids(x).tolist() for x in found] == [plain.encode(t, add_special_tokens=False).ids for t in texts]

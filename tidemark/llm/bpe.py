@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterator
 from functools import cached_property, lru_cache
 from hashlib import sha256
 from itertools import chain, filterfalse
-from string import ascii_letters
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +36,6 @@ WORDS_AT_ONCE = 1000
 
 #: White space around a single space: the only place where parting before a space changes the tokens.
 _WIDE_SPACE = re.compile(r"\s (?:\s|\Z)")
-#: A comma or full stop after a letter at the end of a piece, which is always a token of its own.
-_STOPS = {f"{letter}{stop}" for letter in ascii_letters for stop in ",."}
 
 
 class Codec:
@@ -53,7 +51,9 @@ class Codec:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         #: Whether white space has tokens; if not, it only parts words.
         self.spaces = bool(self.whole(" "))
-        self.stops = {x: self.whole(x) for x in ",."}
+        #: Marks that may end a piece, such as a full stop, and the tokens of those seen. After a letter they never share a token with it.
+        self.marks = "".join(set(punctuation).difference(*self.special))
+        self.stops: dict[str, bytes] = {}
         #: Tokens that mark a word's edge: its last one if it carries the word's end, else the first, which holds the space.
         marked = (lambda x: x.startswith("\u0120")) if self.spaces else (lambda x: x.endswith(self.tokenizer.model.end_of_word_suffix or "\0"))
         self.edge = np.zeros(size, bool)
@@ -73,6 +73,7 @@ class Codec:
         if len(self.first) + len(self.rest) > REMEMBERED:
             self.first.clear()
             self.rest.clear()
+            self.stops.clear()
         if not self.spaces:
             pieces = [t.replace("\n", " ").split(" ") for t in texts]
             self._learn(self.first, pieces, "")
@@ -88,8 +89,8 @@ class Codec:
 
     def _learn(self, known: dict[str, bytes], pieces: list[list[str]], before: str) -> None:
         unknown = set(filterfalse(known.__contains__, chain.from_iterable(pieces)))
-        stopped = [x for x in unknown if x[-2:] in _STOPS]
-        new = unknown.difference(stopped).union({x[:-1] for x in stopped} - known.keys())
+        stopped = {x: word for x in unknown if (word := x.rstrip(self.marks)) != x and word[-1:].isalpha()}
+        new = unknown.difference(stopped).union(filterfalse(known.__contains__, stopped.values()))
         words = [x for x in new if x.isalpha()] if before or not self.spaces else []
         for at in range(0, len(words), WORDS_AT_ONCE):
             some = words[at : at + WORDS_AT_ONCE]
@@ -98,7 +99,9 @@ class Codec:
         for at in range(0, len(new), 10_000):
             some = new[at : at + 10_000]
             known.update(zip(some, self._packed([before + x for x in some]), strict=True))
-        known.update((x, known[x[:-1]] + self.stops[x[-1]]) for x in stopped)
+        ends = {x[len(word) :] for x, word in stopped.items()}
+        self.stops.update((x, self.whole(x)) for x in ends.difference(self.stops))
+        known.update((x, known[word] + self.stops[x[len(word) :]]) for x, word in stopped.items())
 
     def _words(self, words: list[str]) -> list[bytes]:
         """The tokens of words of letters, each after a space: encoded as one text and parted at the words' edges."""

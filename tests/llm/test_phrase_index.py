@@ -2,11 +2,13 @@
 
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.llm import phrase_index
+from tidemark.llm import fingerprints, phrase_index, text
 
 
 def words(text):
@@ -85,3 +87,13 @@ def test_texts_stay_in_place_while_few_hold_a_passage(spark, scratch):
     kept = phrase_index.without_benchmark(spark, spark.read.parquet(scratch + "/docs"), spark.createDataFrame([(1, "A b c")], "item_id int, text string"), scratch)
     plan = kept._jdf.queryExecution().sparkPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and [r.doc_id for r in kept.collect()] == [2]
+
+
+@pytest.mark.parametrize("block_bytes", [fingerprints.BLOCK_BYTES, phrase_index.INDEX_BYTES])
+def test_words_of_a_large_batch_are_found_in_little_memory(block_bytes):
+    texts = pa.array(["made up words " * 10_000] * 120)
+    tracemalloc.start()
+    found = sum(len(part.keys()) for part in text.blocks(texts, text.ALNUM, block_bytes=block_bytes))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == 3 * 10_000 * 120 and peak < 64 << 20

@@ -26,8 +26,8 @@ from tidemark.sources import store
 WINDOW_WORDS = 10
 #: Words to either side of a phrase's rarest word within which all its words make a proximity match.
 NEAR_WORDS = 15
-#: Bytes of text in one index row; a longer document has a row of its own.
-INDEX_BYTES = 8 << 20
+#: Bytes of text in one index row; a longer document has a row of its own. A worker needs about 20 times as much memory.
+INDEX_BYTES = 2 << 20
 #: Bytes of benchmark text sent to the workers at a time; more is searched in several passes.
 QUERY_BYTES = 8 << 20
 #: Candidate places looked at together in a worker.

@@ -80,3 +80,17 @@ def test_marks_at_the_end_of_a_word_are_looked_up_apart(file):
     assert not [x for x in encoded if x.strip() in ("señor!!", "señor.", "señor$$$", "señor,", "Straße!!")]
     plain = Tokenizer.from_file(FILES[file])
     assert [own.ids(x).tolist() for x in found] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+@pytest.mark.parametrize("file", FILES)
+def test_words_between_marks_are_encoded_once(file):
+    own, encoded = bpe.Codec(FILES[file]), []
+    packed = own._packed
+    own._packed = lambda texts: encoded.extend(texts) or packed(texts)
+    # Made-up texts: words joined by marks, a capital that ends in a mark once small, and a special token parted by two rows.
+    texts = ["(alpha/beta) [beta-alpha]: alpha=beta;"] * 3 + ["xİ! xİ, x\u00a0 y", "alpha(<|endof", "text|>)beta", "", "alpha/<|endoftext|>/beta  <|endoftext|> 's"]
+    found = own.encode(texts)
+    pieces = [word for x in encoded for word in x.split()]
+    assert pieces.count("alpha") <= 2 and not [x for x in pieces if "alpha" in x and x != "alpha"]
+    plain = Tokenizer.from_file(FILES[file])
+    assert [own.ids(x).tolist() for x in found] == [plain.encode(t, add_special_tokens=False).ids for t in texts]

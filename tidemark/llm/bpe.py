@@ -1,6 +1,8 @@
 """BPE encoding and decoding of whole texts with public tokenizer files.
 
-Pieces between spaces are encoded once per worker and remembered. Long texts
+Texts are cut where no token can span the cut: before white space and between
+letters or digits and marks. Arrow finds the distinct pieces of many texts at
+once; each is encoded once per worker and remembered. Long texts
 are cut into halves of halves that different tasks encode. Their tokens are
 then joined pairwise as a tree: around each join a window is encoded again,
 and grows until its first tokens equal those on the left and its last tokens
@@ -14,8 +16,6 @@ import re
 from collections.abc import Callable, Iterator
 from functools import cached_property, lru_cache
 from hashlib import sha256
-from itertools import chain, filterfalse
-from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +34,32 @@ REMEMBERED = 1_000_000
 #: New words that are encoded as one text.
 WORDS_AT_ONCE = 1000
 
-#: White space around a single space: the only place where parting before a space changes the tokens.
-_WIDE_SPACE = re.compile(r"\s (?:\s|\Z)")
+#: Kinds of bytes. An apostrophe may share a token with the letters after it; control characters are left alone.
+_CONTROL, _SPACE, _WORD, _MARK, _QUOTE, _WIDE = range(6)
+_KIND = np.array([_WIDE if b > 127 else _SPACE if b in b"\t\n\v\f\r " else _CONTROL if b < 32 or b == 127 else _WORD if chr(b).isalnum() else _QUOTE if b == 39 else _MARK for b in range(256)], np.uint8)
+
+
+def _cuts() -> np.ndarray:
+    """Whether a text is cut between bytes of two kinds (8 * left + right): 1 always, 2 if the character on the left allows."""
+    table = np.zeros((8, 8), np.uint8)
+    table[[_WORD, _MARK, _QUOTE], _SPACE] = table[_WORD, [_MARK, _QUOTE]] = table[_MARK, _WORD] = 1
+    table[_WIDE, [_SPACE, _MARK, _QUOTE]] = 2
+    return table.ravel()
+
+
+def _endings() -> np.ndarray:
+    """The kind of a character that is not ASCII by its last two bytes: white space, a letter, or other."""
+    table = np.full((256, 256), _WIDE, np.uint8)
+    for c in map(chr, range(0x80, 0x800)):
+        # Some capitals end in a combining mark once they are small.
+        if c.isalpha() and c.lower().isalpha():
+            table[tuple(c.encode())] = _WORD
+    for c in filter(str.isspace, map(chr, range(0x80, 0xD800))):
+        table[tuple(c.encode()[-2:])] = _SPACE
+    return table
+
+
+_CUTS, _ENDINGS = _cuts(), _endings()
 
 
 class Codec:
@@ -48,18 +72,16 @@ class Codec:
         size = max(self.tokenizer.get_vocab(with_added_tokens=True).values()) + 1
         self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
         self.size = size
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        special = sorted((t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self.special = re.compile(b"|".join(map(re.escape, special)) or b"(?!)")
         #: Whether white space has tokens; if not, it only parts words.
         self.spaces = bool(self.whole(" "))
-        #: Marks that may end a piece, such as a full stop, and the tokens of those seen. After a letter they never share a token with it.
-        self.marks = "".join(set(punctuation).difference(*self.special))
-        self.stops: dict[str, bytes] = {}
         #: Tokens that mark a word's edge: its last one if it carries the word's end, else the first, which holds the space.
         marked = (lambda x: x.startswith("\u0120")) if self.spaces else (lambda x: x.endswith(self.tokenizer.model.end_of_word_suffix or "\0"))
         self.edge = np.zeros(size, bool)
         self.edge[[n for x, n in self.tokenizer.get_vocab(with_added_tokens=False).items() if marked(x)]] = True
-        self.first: dict[str, bytes] = {}
-        self.rest: dict[str, bytes] = {}
+        #: The tokens of each piece seen; a space before a word belongs to its piece.
+        self.known: dict[str, bytes] = {}
 
     def _packed(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -70,38 +92,66 @@ class Codec:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The tokens of each text."""
-        if len(self.first) + len(self.rest) > REMEMBERED:
-            self.first.clear()
-            self.rest.clear()
-            self.stops.clear()
+        return self.encode_column(pa.array(texts, pa.large_string())).to_pylist()
+
+    def encode_column(self, texts: pa.Array) -> pa.Array:
+        """The tokens of each text of a column; null gives none."""
+        texts = text.as_text(texts)
+        if not len(texts):
+            return pa.array([], pa.large_binary())
+        offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        data, low, found = np.frombuffer(texts.buffers()[2] or b"", np.uint8), 0, []
+        while low < len(texts):
+            high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + text.BLOCK_BYTES, "right")) - 1)
+            found.append(self._block(data[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low]))
+            low = high
+        return pa.concat_arrays(found)
+
+    def _block(self, data: np.ndarray, begin: np.ndarray) -> pa.Array:
+        """The tokens of the texts that begin at ``begin`` in ``data``, with each distinct piece looked up once."""
         if not self.spaces:
-            pieces = [t.replace("\n", " ").split(" ") for t in texts]
-            self._learn(self.first, pieces, "")
-            return [b"".join(map(self.first.__getitem__, p)) for p in pieces]
-        plain = [not _WIDE_SPACE.search(t) and not any(s in t for s in self.special) for t in texts]
-        pieces = [t.split(" ") if ok else None for t, ok in zip(texts, plain, strict=True)]
-        self._learn(self.first, [p[:1] for p in pieces if p], "")
-        self._learn(self.rest, [p[1:] for p in pieces if p], " ")
-        return [
-            self.first[p[0]] + b"".join(map(self.rest.__getitem__, p[1:])) if p else self.whole(t)
-            for t, p in zip(texts, pieces, strict=True)
-        ]
-
-    def _learn(self, known: dict[str, bytes], pieces: list[list[str]], before: str) -> None:
-        unknown = set(filterfalse(known.__contains__, chain.from_iterable(pieces)))
-        stopped = {x: word for x in unknown if (word := x.rstrip(self.marks)) != x and word[-1:].isalpha()}
-        new = unknown.difference(stopped).union(filterfalse(known.__contains__, stopped.values()))
-        words = [x for x in new if x.isalpha()] if before or not self.spaces else []
-        for at in range(0, len(words), WORDS_AT_ONCE):
-            some = words[at : at + WORDS_AT_ONCE]
-            known.update(zip(some, self._words(some), strict=True))
-        new = list(new.difference(words))
-        for at in range(0, len(new), 10_000):
-            some = new[at : at + 10_000]
-            known.update(zip(some, self._packed([before + x for x in some]), strict=True))
-        ends = {x[len(word) :] for x, word in stopped.items()}
-        self.stops.update((x, self.whole(x)) for x in ends.difference(self.stops))
-        known.update((x, known[word] + self.stops[x[len(word) :]]) for x, word in stopped.items())
+            data = np.where(_KIND[data] == _SPACE, np.uint8(32), data)
+        start = self._pieces(data, begin)
+        pieces = pa.LargeStringArray.from_buffers(len(start), pa.py_buffer(np.append(start, len(data))), pa.py_buffer(data)).dictionary_encode()
+        # By way of numpy, Arrow makes strings several times faster.
+        tokens = self._look_up(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
+        tokens = pa.array(tokens, pa.large_binary()).take(pieces.indices)
+        ends = np.frombuffer(tokens.buffers()[1] or bytes(8), np.int64)[np.searchsorted(start, begin)]
+        return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(begin) - 1, [None, pa.py_buffer(ends), tokens.buffers()[2]])
+
+    def _pieces(self, data: np.ndarray, begin: np.ndarray) -> np.ndarray:
+        """Where the pieces of the texts start."""
+        kind, cut, first = _KIND[data], np.zeros(len(data) + 1, bool), np.zeros(len(data) + 1, bool)
+        first[begin] = True
+        found = _CUTS[8 * kind[:-1] + kind[1:]]
+        cut[1 : len(data)] = found == 1
+        at = np.flatnonzero(found == 2) + 1
+        ending = _ENDINGS[data[at - 2], data[at - 1]]
+        cut[at] = np.where(kind[at] == _SPACE, ending != _SPACE, ending == _WORD)
+        for special in self.special.finditer(data.data):
+            low, high = special.span()
+            if not first[low + 1 : high].any():
+                cut[low + 1 : high], cut[[low, high]] = False, True
+        return np.flatnonzero((cut | first)[:-1])
+
+    def _look_up(self, pieces: list[str]) -> list[bytes]:
+        """The tokens of distinct pieces; those not seen before are encoded."""
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        found = list(map(self.known.get, pieces))
+        words, others = [], []
+        for n in [n for n, tokens in enumerate(found) if tokens is None]:
+            word = pieces[n].removeprefix(" ")
+            if word.isalpha() and not (self.spaces and word == pieces[n]):
+                words.append((n, word))
+            else:
+                others.append((n, pieces[n]))
+        for some, size, encode in ((words, WORDS_AT_ONCE, self._words), (others, 10_000, self._packed)):
+            for at in range(0, len(some), size):
+                places, texts = zip(*some[at : at + size])
+                for n, tokens in zip(places, encode(list(texts)), strict=True):
+                    found[n] = self.known[pieces[n]] = tokens
+        return found
 
     def _words(self, words: list[str]) -> list[bytes]:
         """The tokens of words of letters, each after a space: encoded as one text and parted at the words' edges."""
@@ -170,17 +220,6 @@ def codec(path: str) -> Codec:
     return Codec(path)
 
 
-def _slices(column: pa.Array, most: int = 1 << 20) -> Iterator[list[str]]:
-    some, size = [], 0
-    for value in text.as_text(column):
-        some.append(value.as_py())
-        size += len(some[-1])
-        if size > most:
-            yield some
-            some, size = [], 0
-    yield some
-
-
 def halves(value: str, most: int) -> list[str]:
     """The text cut in halves again and again, until no part is longer than ``most``."""
     if len(value) <= most:
@@ -194,7 +233,7 @@ def tokens(column: str | Column, path: str) -> Column:
 
     @F.arrow_udf("binary")
     def encoded(texts: pa.Array) -> pa.Array:
-        return pa.array([x for some in _slices(texts) for x in codec(path).encode(some)], pa.binary())
+        return codec(path).encode_column(texts).cast(pa.binary())
 
     return encoded(column)
 
